@@ -258,28 +258,34 @@ def upsert_change_summary(target: DataFrame, stage: DataFrame, keys: Sequence[st
 
 
 def rollup_drift(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
-    """Stored roll-up rows against a fresh roll-up, per key value with NULL matching NULL."""
+    """Stored roll-up rows against a fresh roll-up, per key value with NULL matching NULL.
+
+    Status is 'new' without stored rows, 'stale' without a fresh row, 'match' when exactly one
+    stored row equals the fresh row in all five measures, and 'differs' otherwise. Both roll-ups
+    hold one row per key (or a few), so the two null-safe joins stay small.
+    """
     measures = [*MONEY_MEASURES, "total_units_sold", "order_count"]
-    stored_agg = stored.groupBy(key).agg(
-        F.count(F.lit(1)).alias("stored_rows"),
-        F.sum("total_revenue").cast("decimal(38,2)").alias("stored_revenue"),
-        F.sum("order_count").cast("bigint").alias("stored_order_count"),
-        *[F.min(m).alias(f"only_{m}") for m in measures],
-    )
     f = fresh.select(F.col(key).alias("__fresh_key"), *[F.col(m).alias(f"fresh_{m}") for m in measures])
-    joined = stored_agg.join(f, stored_agg[key].eqNullSafe(f["__fresh_key"]), "full_outer")
-    same = reduce(
-        lambda a, b: a & b,
-        [F.col(f"only_{m}").eqNullSafe(F.col(f"fresh_{m}")) for m in measures],
+    same = reduce(lambda a, b: a & b, [F.col(m).eqNullSafe(F.col(f"fresh_{m}")) for m in measures])
+    per_key = (
+        stored.join(f, stored[key].eqNullSafe(f["__fresh_key"]), "left")
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("stored_rows"),
+            F.sum("total_revenue").cast("decimal(38,2)").alias("stored_revenue"),
+            F.sum("order_count").cast("bigint").alias("stored_order_count"),
+            F.count_if(F.col("fresh_order_count").isNotNull() & same).alias("matching"),
+        )
     )
+    joined = per_key.join(f, per_key[key].eqNullSafe(f["__fresh_key"]), "full_outer")
     status = (
         F.when(F.col("stored_rows").isNull(), F.lit("new"))
         .when(F.col("fresh_order_count").isNull(), F.lit("stale"))
-        .when((F.col("stored_rows") == 1) & same, F.lit("match"))
+        .when(F.col("matching") == 1, F.lit("match"))
         .otherwise(F.lit("differs"))
     )
     return joined.select(
-        F.coalesce(F.col(key), F.col("__fresh_key")).alias(key),
+        F.when(F.col("stored_rows").isNotNull(), F.col(key)).otherwise(F.col("__fresh_key")).alias(key),
         F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
         "stored_revenue",
         "stored_order_count",
@@ -331,3 +337,25 @@ def group_counts(raw: DataFrame, files: DataFrame, facts: DataFrame) -> DataFram
         facts,
     )
     return raw_n.unionByName(files_n).unionByName(fact_n)
+
+
+def bag_differences(left: DataFrame, right: DataFrame, key: str, names: Sequence[str] = SALES_NAMES) -> DataFrame:
+    """Per non-NULL ``key`` whose rows differ between two tables as bags of whole rows.
+
+    Both sides are tagged and grouped by the whole row (grouping treats NULL as equal to NULL),
+    then by key; no join is needed, and each step is a partial-then-final hash aggregate.
+    """
+    tagged = left.select(*names, F.lit(1).alias("__side")).unionByName(right.select(*names, F.lit(2).alias("__side")))
+    per_row = tagged.where(F.col(key).isNotNull()).groupBy(*names).agg(
+        F.count_if(F.col("__side") == 1).alias("left_rows"), F.count_if(F.col("__side") == 2).alias("right_rows")
+    )
+    return (
+        per_row.groupBy(key)
+        .agg(
+            F.sum("left_rows").cast("bigint").alias("left_rows"),
+            F.sum("right_rows").cast("bigint").alias("right_rows"),
+            F.max((F.col("left_rows") != F.col("right_rows")).cast("int")).alias("differs"),
+        )
+        .where(F.col("differs") == 1)
+        .drop("differs")
+    )

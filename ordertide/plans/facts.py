@@ -15,7 +15,18 @@ from ordertide.operators import guards, reports
 from ordertide.operators.conform import bad_columns, conform, project_rename, raw_field
 from ordertide.operators.guards import records_read
 from ordertide.operators.upsert import append_rows, delete_matching, upsert
-from ordertide.schema import RAW_SOURCE_COLUMN, spec
+from ordertide.plans.sqltext import (
+    BAD_COLUMNS,
+    CONFORMED_RAW,
+    SALES_COLUMN_LIST,
+    conformed_columns,
+    lenient,
+    q,
+    text,
+    unreadable,
+    upsert_text,
+)
+from ordertide.schema import RAW_SOURCE_COLUMN, SALES_COLUMNS, TEXT_COLUMNS, spec
 from ordertide.sources.tables import read_table
 
 
@@ -144,3 +155,93 @@ def country_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines and files, fact rows, and region and country-item groups."""
     return reports.group_counts(_raw(spark, tables_dir), read_table(spark, tables_dir, "raw_files"), _facts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landing tables as views.
+
+CONFORM_SALES_SQL = f"SELECT {conformed_columns()} FROM raw_sales"
+PROJECT_RENAME_SQL = "SELECT " + ", ".join(f"{text(q(c.header))} AS {q(c.name)}" for c in SALES_COLUMNS) + " FROM raw_sales"
+CAST_INTEGERS_SQL = (
+    f"SELECT {text(q('uuid'))} AS uuid_text, {lenient(q('uuid'), spec('uuid'))} AS uuid, "
+    f"{text(q('UnitsSold'))} AS units_text, {lenient(q('UnitsSold'), spec('units_sold'))} AS units_sold FROM raw_sales"
+)
+CAST_DECIMALS_SQL = "SELECT " + ", ".join(
+    f"{text(q(spec(n).header))} AS {n}_text, {lenient(q(spec(n).header), spec(n))} AS {n}"
+    for n in ("unit_price", "unit_cost", "total_revenue", "total_cost", "total_profit")
+) + " FROM raw_sales"
+REQUIRE_NON_EMPTY_SQL = "SELECT count(*) AS records_read FROM raw_sales"
+SKIP_IF_EMPTY_SQL = f"SELECT {SALES_COLUMN_LIST} FROM sales_facts"
+QUARANTINE_BAD_ROWS_SQL = (
+    f"SELECT source_file, {q('uuid')} AS uuid, bad_columns FROM "
+    f"(SELECT source_file, {q('uuid')}, {BAD_COLUMNS} AS bad_columns FROM raw_sales) WHERE len(bad_columns) > 0"
+)
+DECLARED_WIDTH_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT source_file, {q('uuid')} AS uuid, '{c.header}' AS {q('column')}, CAST(length({q(c.header)}) AS INTEGER) AS length "
+    f"FROM raw_sales WHERE length({q(c.header)}) > {c.width}"
+    for c in TEXT_COLUMNS
+)
+TOTALS_MISMATCH_REPORT_SQL = f"""
+SELECT source_file, uuid, units_sold, unit_price, unit_cost, total_revenue, total_cost, total_profit, checks FROM (
+  SELECT *, list_filter([
+      CASE WHEN total_revenue <> units_sold * unit_price THEN 'revenue' END,
+      CASE WHEN total_cost <> units_sold * unit_cost THEN 'cost' END,
+      CASE WHEN total_profit <> total_revenue - total_cost THEN 'profit' END], lambda x: x IS NOT NULL) AS checks
+  FROM {CONFORMED_RAW}
+) WHERE len(checks) > 0
+"""
+_BATCH = f"(SELECT {conformed_columns()} FROM raw_sales)"
+DELETE_BY_KEY_SQL = (
+    f"SELECT {SALES_COLUMN_LIST} FROM sales_facts AS t "
+    f"WHERE NOT EXISTS (SELECT 1 FROM {_BATCH} AS s WHERE s.uuid = t.uuid)"
+)
+APPEND_STAGE_SQL = f"SELECT {SALES_COLUMN_LIST} FROM sales_facts UNION ALL SELECT {SALES_COLUMN_LIST} FROM {_BATCH}"
+UPSERT_SALES_SQL = upsert_text("sales_facts", _BATCH, ["uuid"], SALES_COLUMN_LIST)
+UPSERT_CHANGE_SUMMARY_SQL = f"""
+WITH b AS {_BATCH},
+kept AS (SELECT count(*) AS n FROM sales_facts AS t WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.uuid = t.uuid))
+SELECT 'target' AS measure, (SELECT count(*) FROM sales_facts) AS n
+UNION ALL SELECT 'stage', (SELECT count(*) FROM b)
+UNION ALL SELECT 'kept', (SELECT n FROM kept)
+UNION ALL SELECT 'removed', (SELECT count(*) FROM sales_facts) - (SELECT n FROM kept)
+UNION ALL SELECT 'result', (SELECT n FROM kept) + (SELECT count(*) FROM b)
+UNION ALL SELECT 'distinct_stage_keys', (SELECT count(DISTINCT uuid) FROM b)
+UNION ALL SELECT 'null_stage_keys', (SELECT count(*) FROM b WHERE uuid IS NULL)
+"""
+DUPLICATE_UUID_REPORT_SQL = f"""
+SELECT uuid, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions, count(*) = 1 AS identical
+FROM (SELECT {SALES_COLUMN_LIST}, count(*) AS n FROM sales_facts WHERE uuid IS NOT NULL GROUP BY ALL)
+GROUP BY uuid HAVING sum(n) >= 2
+"""
+NULL_KEY_REPORT_SQL = f"""
+SELECT 'sales_facts' AS table_name, 'uuid' AS key_name, count(*) FILTER (WHERE uuid IS NULL) AS null_rows FROM sales_facts
+UNION ALL SELECT 'sales_facts', 'region', count(*) FILTER (WHERE region IS NULL) FROM sales_facts
+UNION ALL SELECT 'sales_facts', 'country', count(*) FILTER (WHERE country IS NULL) FROM sales_facts
+UNION ALL SELECT 'sales_facts', 'item_type', count(*) FILTER (WHERE item_type IS NULL) FROM sales_facts
+UNION ALL SELECT 'raw_sales', 'uuid', count(*) FILTER (WHERE uuid IS NULL) FROM {_BATCH}
+UNION ALL SELECT 'region_rollup', 'region', count(*) FILTER (WHERE region IS NULL) FROM region_rollup
+UNION ALL SELECT 'country_item_rollup', 'country_item', count(*) FILTER (WHERE country IS NULL OR item_type IS NULL)
+  FROM country_item_rollup
+"""
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c.header}' AS column_name, count(*) FILTER (WHERE {text(q(c.header))} IS NULL) AS missing, "
+    f"count(*) FILTER (WHERE {unreadable(q(c.header), c)}) AS unreadable, "
+    f"count(DISTINCT {text(q(c.header))}) AS distinct_texts, CAST(max(length({text(q(c.header))})) AS INTEGER) AS max_length "
+    f"FROM raw_sales"
+    for c in SALES_COLUMNS
+)
+COUNTRY_TEXT_VARIANTS_SQL = """
+WITH f AS (SELECT country AS variant, count(*) AS fact_rows FROM sales_facts WHERE country <> '' GROUP BY 1),
+r AS (SELECT "Country" AS variant, count(*) AS raw_rows FROM raw_sales WHERE "Country" <> '' GROUP BY 1),
+t AS (SELECT COALESCE(f.variant, r.variant) AS variant, COALESCE(fact_rows, 0) AS fact_rows, COALESCE(raw_rows, 0) AS raw_rows
+      FROM f FULL OUTER JOIN r ON f.variant = r.variant),
+c AS (SELECT lower(nfc_normalize(trim(variant))) AS canonical, * FROM t)
+SELECT canonical, variant, fact_rows, raw_rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
+"""
+ROW_COUNTS_SQL = """
+SELECT 'raw_lines' AS measure, count(*) AS n FROM raw_sales
+UNION ALL SELECT 'raw_files', count(*) FROM raw_files
+UNION ALL SELECT 'fact_rows', count(*) FROM sales_facts
+UNION ALL SELECT 'region_groups', count(*) FROM (SELECT DISTINCT region FROM sales_facts)
+UNION ALL SELECT 'country_item_groups', count(*) FROM (SELECT DISTINCT country, item_type FROM sales_facts)
+"""

@@ -219,3 +219,25 @@ def table_totals(wh: Warehouse, tables: SalesTables = SalesTables()) -> DataFram
         F.sum("total_revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("units").cast("bigint").alias("units"),
     )
+
+
+def curate_snapshot(spark: SparkSession, raw_path: str, snapshot_path: str) -> int:
+    """Replace the curated snapshot with the current raw zone, conformed; returns rows written.
+
+    Fails before writing, leaving the earlier snapshot, when the zone has no rows.
+    """
+    raw = require_non_empty(read_raw_zone(spark, raw_path), f"raw zone {raw_path}")
+    seen = Observation("snapshot-rows")
+    overwrite_parquet(conform(raw).observe(seen, F.count(F.lit(1)).alias("rows")), snapshot_path)
+    return seen.get["rows"]
+
+
+def typed_table_write(wh: Warehouse, table: str, batch: DataFrame) -> bool:
+    """Create ``table`` with the declared sales types if absent, then append ``batch`` under them.
+
+    Returns whether the table was created. A value wider than its column fails the append, and a
+    failed append commits no file, so the table keeps its prior rows.
+    """
+    created = wh.create(table, SALES_DDL)
+    wh.append(table, batch)
+    return created

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertide.operators import aggregate as agg
 from ordertide.operators import reports
 from ordertide.operators.upsert import delete_matching, upsert
+from ordertide.plans.sqltext import summary, upsert_text
 from ordertide.schema import COUNTRY_ITEM_KEYS, REGION_KEYS
 from ordertide.sources.tables import read_table
 
@@ -81,3 +82,68 @@ def rollup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rollup_totals_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact totals next to the totals of both fresh roll-ups."""
     return reports.rollup_totals(_facts(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the landing tables as views.
+
+SALES_BY_REGION_SQL = summary("sales_facts", ["region"])
+SALES_BY_COUNTRY_ITEM_SQL = summary("sales_facts", ["country", "item_type"])
+SALES_BY_ITEM_TYPE_SQL = summary("sales_facts", ["item_type"])
+SALES_BY_COUNTRY_SQL = summary("sales_facts", ["country"])
+SALES_BY_CHANNEL_PRIORITY_SQL = summary("sales_facts", ["sales_channel", "order_priority"])
+
+_ORDER_YEAR = r"""CASE
+    WHEN regexp_full_match(order_date, '\d{1,2}/\d{1,2}/\d{4}') THEN year(TRY_CAST(
+        regexp_extract(order_date, '(\d{4})$', 1) || '-' || lpad(regexp_extract(order_date, '^(\d{1,2})/', 1), 2, '0')
+        || '-' || lpad(regexp_extract(order_date, '/(\d{1,2})/', 1), 2, '0') AS DATE))
+    WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN year(TRY_CAST(order_date AS DATE))
+  END"""
+SALES_BY_ORDER_YEAR_SQL = summary(
+    f"(SELECT CAST({_ORDER_YEAR} AS INTEGER) AS order_year, * FROM sales_facts)", ["order_year"]
+)
+
+_ROLLUP_COLUMNS_REGION = "region, total_revenue, total_cost, total_profit, total_units_sold, order_count"
+_ROLLUP_COLUMNS_COUNTRY_ITEM = "country, item_type, total_revenue, total_cost, total_profit, total_units_sold, order_count"
+
+DELETE_BY_COMPOSITE_KEY_SQL = (
+    f"SELECT {_ROLLUP_COLUMNS_COUNTRY_ITEM} FROM country_item_rollup AS t WHERE NOT EXISTS "
+    f"(SELECT 1 FROM ({SALES_BY_COUNTRY_ITEM_SQL}) AS s WHERE s.country = t.country AND s.item_type = t.item_type)"
+)
+UPSERT_REGION_SQL = upsert_text("region_rollup", f"({SALES_BY_REGION_SQL})", ["region"], _ROLLUP_COLUMNS_REGION)
+UPSERT_COUNTRY_ITEM_SQL = upsert_text(
+    "country_item_rollup", f"({SALES_BY_COUNTRY_ITEM_SQL})", ["country", "item_type"], _ROLLUP_COLUMNS_COUNTRY_ITEM
+)
+
+ROLLUP_DRIFT_SQL = f"""
+WITH fresh AS ({SALES_BY_REGION_SQL}),
+stored AS (
+  SELECT s.region,
+         count(*) AS stored_rows,
+         CAST(sum(s.total_revenue) AS DECIMAL(38,2)) AS stored_revenue,
+         CAST(sum(s.order_count) AS BIGINT) AS stored_order_count,
+         count(*) FILTER (WHERE f.order_count IS NOT NULL
+             AND s.total_revenue IS NOT DISTINCT FROM f.total_revenue AND s.total_cost IS NOT DISTINCT FROM f.total_cost
+             AND s.total_profit IS NOT DISTINCT FROM f.total_profit
+             AND s.total_units_sold IS NOT DISTINCT FROM f.total_units_sold AND s.order_count = f.order_count) AS matching
+  FROM region_rollup AS s LEFT JOIN fresh AS f ON s.region IS NOT DISTINCT FROM f.region
+  GROUP BY s.region
+)
+SELECT COALESCE(s.region, f.region) AS region, COALESCE(s.stored_rows, 0) AS stored_rows, s.stored_revenue,
+       s.stored_order_count, f.total_revenue AS fresh_revenue, f.order_count AS fresh_order_count,
+       CASE WHEN s.stored_rows IS NULL THEN 'new' WHEN f.order_count IS NULL THEN 'stale'
+            WHEN s.matching = 1 THEN 'match' ELSE 'differs' END AS status
+FROM stored AS s FULL OUTER JOIN fresh AS f ON s.region IS NOT DISTINCT FROM f.region
+"""
+
+ROLLUP_TOTALS_RECONCILE_SQL = f"""
+WITH r AS ({SALES_BY_REGION_SQL}), c AS ({SALES_BY_COUNTRY_ITEM_SQL})
+SELECT (SELECT CAST(sum(total_revenue) AS DECIMAL(38,2)) FROM sales_facts) AS fact_revenue,
+       (SELECT CAST(sum(total_revenue) AS DECIMAL(38,2)) FROM r) AS region_revenue,
+       (SELECT CAST(sum(total_revenue) AS DECIMAL(38,2)) FROM c) AS country_item_revenue,
+       (SELECT CAST(sum(units_sold) AS BIGINT) FROM sales_facts) AS fact_units,
+       (SELECT CAST(sum(total_units_sold) AS BIGINT) FROM r) AS region_units,
+       (SELECT CAST(sum(total_units_sold) AS BIGINT) FROM c) AS country_item_units,
+       (SELECT count(*) FROM sales_facts) AS fact_rows,
+       (SELECT CAST(sum(order_count) AS BIGINT) FROM r) AS region_orders,
+       (SELECT CAST(sum(order_count) AS BIGINT) FROM c) AS country_item_orders
+"""

@@ -9,8 +9,6 @@ as ``source_file``: the file's path relative to the zone root, as the object key
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +26,11 @@ CSV_OPTIONS = {
 
 
 def qualified_root(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a directory, as Spark reports file paths under it."""
+    """The fully qualified path of a directory, in the form Spark reports file paths under it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
+    return fs.makeQualified(hadoop_path).toString().rstrip("/")
 
 
 def with_source_file(df: DataFrame, root_uri: str) -> DataFrame:
@@ -40,7 +38,7 @@ def with_source_file(df: DataFrame, root_uri: str) -> DataFrame:
     encoded = F.col("_metadata.file_path")
     # Spark reports paths URL-encoded; a literal '+' must survive the form-style decoder.
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    root = unquote(root_uri)
+    root = root_uri
     key = F.when(decoded.startswith(F.lit(root + "/")), F.substring(decoded, len(root) + 2, 1 << 30)).otherwise(decoded)
     return df.select(key.alias(RAW_SOURCE_COLUMN), *[F.col("`" + c + "`") for c in df.columns])
 
