@@ -41,6 +41,35 @@ def summarize(facts: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     )
 
 
+def summarize_sets(facts: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Several roll-ups from one scan: grouping sets over the union of the keys.
+
+    Each input row is expanded once per key set right before the partial aggregate, in the same
+    stage as the scan, so the one shuffle still carries only partial sums per group. ``set_id``
+    tells the roll-ups apart (a NULL key value is a group; a key outside the set is NULL).
+    """
+    columns = list(dict.fromkeys(k for keys in key_sets for k in keys))
+    sums = facts.groupingSets([list(keys) for keys in key_sets], *columns).agg(
+        F.grouping_id(*columns).alias("set_id"),
+        *[F.sum(m).alias(m) for m in MONEY_MEASURES],
+        F.sum("units_sold").alias("total_units_sold"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+    return sums.select(
+        "set_id",
+        *[F.col(k) for k in columns],
+        *[fit_decimal(F.col(m), 18, 2, m).alias(m) for m in MONEY_MEASURES],
+        F.col("total_units_sold").cast("bigint").alias("total_units_sold"),
+        F.col("order_count"),
+    )
+
+
+def set_id(all_keys: Sequence[str], keys: Sequence[str]) -> int:
+    """The ``grouping_id`` of one key set: a bit per key column left out of the set."""
+    n = len(all_keys)
+    return sum(1 << (n - 1 - i) for i, k in enumerate(all_keys) if k not in keys)
+
+
 def sales_by_region(facts: DataFrame) -> DataFrame:
     return summarize(facts, REGION_KEYS)
 

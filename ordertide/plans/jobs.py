@@ -26,11 +26,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators.aggregate import summarize
+from ordertide.operators.aggregate import set_id, summarize, summarize_sets
 from ordertide.operators.conform import conform, split_readable
 from ordertide.operators.guards import has_rows, require_non_empty
 from ordertide.operators.upsert import upsert
-from ordertide.schema import COUNTRY_ITEM_KEYS, REGION_KEYS, SALES_DDL, declared_widths, rollup_schema, table_ddl
+from ordertide.schema import (
+    COUNTRY_ITEM_KEYS,
+    REGION_KEYS,
+    ROLLUP_MEASURES,
+    SALES_DDL,
+    declared_widths,
+    rollup_schema,
+    table_ddl,
+)
 from ordertide.sources.parquet import overwrite_parquet
 from ordertide.sources.raw_zone import read_raw_zone
 from ordertide.sources.warehouse import Warehouse, new_version
@@ -167,6 +175,53 @@ def refresh_rollup(
     return True
 
 
+def refresh_rollups(
+    wh: Warehouse,
+    facts_table: str,
+    rollups: Sequence[tuple[str, str, Sequence[str]]],
+    version: str | None = None,
+) -> bool:
+    """Refresh several roll-ups, given as ``(stage, target, keys)``, from one scan of the facts.
+
+    The roll-ups are computed together with grouping sets and written once as a small summary;
+    each stage is then cut from that summary, so the fact table is read once however many
+    roll-ups are refreshed. Returns False, writing nothing, when the fact table is empty.
+    """
+    version = version or new_version("refresh")
+    for stage, target, keys in rollups:
+        wh.create(stage, rollup_ddl(keys))
+        wh.create(target, rollup_ddl(keys))
+    facts = wh.table(facts_table)
+    if not has_rows(facts):
+        return False
+    key_sets = [list(keys) for _, _, keys in rollups]
+    columns = list(dict.fromkeys(k for keys in key_sets for k in keys))
+    summary_table = f"{facts_table}_rollup_summary"
+    wh.create(summary_table, table_ddl(summarize_sets(facts.limit(0), key_sets).schema))
+    wh.replace(summary_table, summarize_sets(facts, key_sets), version)
+    summary = wh.table(summary_table)
+    for (stage, target, keys), key_set in zip(rollups, key_sets):
+        fresh = summary.where(F.col("set_id") == set_id(columns, key_set)).select(
+            *keys, *[F.col(m) for m, _ in ROLLUP_MEASURES]
+        )
+        wh.replace(stage, fresh, version)
+        upsert_stored(wh, target, stage, keys, version)
+    return True
+
+
+def refresh_both(wh: Warehouse, version: str | None = None, tables: SalesTables = SalesTables()) -> bool:
+    """Refresh the region and the country-item roll-ups from one scan of the fact table."""
+    return refresh_rollups(
+        wh,
+        tables.target_sales,
+        [
+            (tables.stage_region, tables.target_region, REGION_KEYS),
+            (tables.stage_country_item, tables.target_country_item, COUNTRY_ITEM_KEYS),
+        ],
+        version,
+    )
+
+
 def refresh_region(wh: Warehouse, version: str | None = None, tables: SalesTables = SalesTables()) -> bool:
     return refresh_rollup(wh, tables.target_sales, tables.stage_region, tables.target_region, REGION_KEYS, version)
 
@@ -191,11 +246,8 @@ def sales_full_run(
     """
     version = new_version("run")
     report = load_sales(spark, raw_path, wh, snapshot_path, version=version, tables=tables)
-    refreshes = {
-        tables.target_region: refresh_region(wh, version, tables),
-        tables.target_country_item: refresh_country_item(wh, version, tables),
-    }
-    for name, refreshed in refreshes.items():
+    refreshed = refresh_both(wh, version, tables)
+    for name in (tables.target_region, tables.target_country_item):
         if refreshed:
             report.written[name] = version
         else:
