@@ -98,3 +98,62 @@ class Warehouse:
         """Insert ``df`` into ``table`` in place; a failed insert commits no file."""
         self.conform_to_table(table, df).write.insertInto(self.qualified(table))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+
+    # -- partitioned tables --------------------------------------------------------------------
+
+    def create_partitioned(self, table: str, columns_ddl: str, partition_column: str) -> bool:
+        """Create a table partitioned by ``partition_column`` (declared last in ``columns_ddl``)."""
+        if self.exists(table):
+            return False
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns_ddl}) USING parquet "
+            f"PARTITIONED BY (`{partition_column}`) LOCATION '{self.root}/{table}/initial'"
+        )
+        return True
+
+    def partition_values(self, table: str) -> set[str]:
+        """The partition values the catalog lists for ``table``, as text."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        return {r[0].split("=", 1)[1] for r in rows}
+
+    def replace_partitions(self, table: str, df: DataFrame, version: str, column: str, values) -> str:
+        """Make ``df`` the whole contents of the listed partitions; other partitions are untouched.
+
+        The rows are written once, partitioned, under a new version directory; each listed
+        partition is then pointed at its new directory (added when it is new). Until then readers
+        see the old partitions, so a failure while writing changes nothing.
+        """
+        path = self.version_path(table, version)
+        schema = self.schema(table)
+        aligned = df.select(*[F.col("`" + f.name + "`").cast(f.dataType).alias(f.name) for f in schema.fields])
+        check_widths(aligned, declared_widths_of(schema)).write.mode("overwrite").partitionBy(column).parquet(path)
+        existing = self.partition_values(table)
+        for value in values:
+            spec = f"PARTITION (`{column}` = {value})"
+            location = f"{path}/{column}={value}"
+            if str(value) in existing:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec} SET LOCATION '{location}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+        return path
+
+    def append_partition(self, table: str, df: DataFrame, version: str, column: str, value) -> None:
+        """Add ``df``'s rows to one partition as new files, creating the partition if it is new."""
+        schema = self.schema(table)
+        data = [f for f in schema.fields if f.name != column]
+        aligned = check_widths(
+            df.select(*[F.col("`" + f.name + "`").cast(f.dataType).alias(f.name) for f in data]), declared_widths_of(schema)
+        )
+        if str(value) in self.partition_values(table):
+            location = self.spark.sql(
+                f"DESCRIBE TABLE EXTENDED {self.qualified(table)} PARTITION (`{column}` = {value})"
+            ).where(F.col("col_name") == "Location").first()["data_type"]
+            aligned.write.mode("append").parquet(location)
+        else:
+            location = f"{self.version_path(table, version)}/{column}={value}"
+            aligned.write.mode("overwrite").parquet(location)
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS PARTITION (`{column}` = {value}) LOCATION '{location}'"
+            )
+        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
