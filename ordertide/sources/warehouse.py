@@ -128,13 +128,16 @@ class Warehouse:
         aligned = df.select(*[F.col("`" + f.name + "`").cast(f.dataType).alias(f.name) for f in schema.fields])
         check_widths(aligned, declared_widths_of(schema)).write.mode("overwrite").partitionBy(column).parquet(path)
         existing = self.partition_values(table)
+        added = []
         for value in values:
-            spec = f"PARTITION (`{column}` = {value})"
-            location = f"{path}/{column}={value}"
+            spec = f"PARTITION (`{column}` = {value}) LOCATION '{path}/{column}={value}'"
             if str(value) in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {spec} SET LOCATION '{location}'")
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} PARTITION (`{column}` = {value}) "
+                               f"SET LOCATION '{path}/{column}={value}'")
             else:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
+                added.append(spec)
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS " + " ".join(added))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return path
 
