@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.checks import fit_decimal
@@ -25,16 +25,15 @@ from ordertide.schema import COUNTRY_ITEM_KEYS, REGION_KEYS
 MONEY_MEASURES = ("total_revenue", "total_cost", "total_profit")
 
 
-def summarize(facts: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def summarize(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The five roll-up measures per distinct value of ``keys`` over every row of ``facts``."""
     sums = facts.groupBy(*keys).agg(
         *[F.sum(m).alias(m) for m in MONEY_MEASURES],
         F.sum("units_sold").alias("total_units_sold"),
         F.count(F.lit(1)).alias("order_count"),
     )
-    key_names = [k if isinstance(k, str) else sums.columns[i] for i, k in enumerate(keys)]
     return sums.select(
-        *[F.col(k) for k in key_names],
+        *[F.col(k) for k in keys],
         *[fit_decimal(F.col(m), 18, 2, m).alias(m) for m in MONEY_MEASURES],
         F.col("total_units_sold").cast("bigint").alias("total_units_sold"),
         F.col("order_count"),

@@ -180,19 +180,21 @@ def refresh_rollups(
     facts_table: str,
     rollups: Sequence[tuple[str, str, Sequence[str]]],
     version: str | None = None,
+    known_non_empty: bool = False,
 ) -> bool:
     """Refresh several roll-ups, given as ``(stage, target, keys)``, from one scan of the facts.
 
     The roll-ups are computed together with grouping sets and written once as a small summary;
     each stage is then cut from that summary, so the fact table is read once however many
-    roll-ups are refreshed. Returns False, writing nothing, when the fact table is empty.
+    roll-ups are refreshed. Returns False, writing nothing, when the fact table is empty; a
+    caller that has just upserted rows into it passes ``known_non_empty`` to skip that check.
     """
     version = version or new_version("refresh")
     for stage, target, keys in rollups:
         wh.create(stage, rollup_ddl(keys))
         wh.create(target, rollup_ddl(keys))
     facts = wh.table(facts_table)
-    if not has_rows(facts):
+    if not known_non_empty and not has_rows(facts):
         return False
     key_sets = [list(keys) for _, _, keys in rollups]
     columns = list(dict.fromkeys(k for keys in key_sets for k in keys))
