@@ -141,22 +141,6 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return path
 
-    def append_partition(self, table: str, df: DataFrame, version: str, column: str, value) -> None:
-        """Add ``df``'s rows to one partition as new files, creating the partition if it is new."""
-        schema = self.schema(table)
-        data = [f for f in schema.fields if f.name != column]
-        aligned = check_widths(
-            df.select(*[F.col("`" + f.name + "`").cast(f.dataType).alias(f.name) for f in data]), declared_widths_of(schema)
-        )
-        if str(value) in self.partition_values(table):
-            location = self.spark.sql(
-                f"DESCRIBE TABLE EXTENDED {self.qualified(table)} PARTITION (`{column}` = {value})"
-            ).where(F.col("col_name") == "Location").first()["data_type"]
-            aligned.write.mode("append").parquet(location)
-        else:
-            location = f"{self.version_path(table, version)}/{column}={value}"
-            aligned.write.mode("overwrite").parquet(location)
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS PARTITION (`{column}` = {value}) LOCATION '{location}'"
-            )
-        self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
+    def partition_location(self, table: str, column: str, value) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} PARTITION (`{column}` = {value})")
+        return rows.where(F.col("col_name") == "Location").first()["data_type"]
