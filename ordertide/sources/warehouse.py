@@ -141,6 +141,14 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
         return path
 
+    def has_version(self, table: str, version: str) -> bool:
+        """Whether any directory of ``version`` (or a retry of it) exists under the table's root."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.version_path(table, version)}*")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern)
+        return found is not None and len(found) > 0
+
     def partition_location(self, table: str, column: str, value) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} PARTITION (`{column}` = {value})")
         return rows.where(F.col("col_name") == "Location").first()["data_type"]
