@@ -38,16 +38,19 @@ def project_rename(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def conformed_columns(raw: DataFrame, strict: bool = False) -> list[Column]:
+    """The fourteen typed sales columns as expressions over the raw rows."""
+    if strict:
+        return [strict_cast(raw_field(raw, s.header), s.dtype, s.name).alias(s.name) for s in SALES_COLUMNS]
+    return [lenient_cast(raw_field(raw, s.header), s.dtype).alias(s.name) for s in SALES_COLUMNS]
+
+
 def conform(raw: DataFrame, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rows cast to the typed sales schema, one output row per input row.
 
     With ``strict`` a non-empty field the strict rule cannot read fails the whole job.
     """
-    cast = (lambda c, s: strict_cast(c, s.dtype, s.name)) if strict else (lambda c, s: lenient_cast(c, s.dtype))
-    return raw.select(
-        *[F.col(k) for k in keep],
-        *[cast(raw_field(raw, s.header), s).alias(s.name) for s in SALES_COLUMNS],
-    )
+    return raw.select(*[F.col(k) for k in keep], *conformed_columns(raw, strict))
 
 
 def bad_columns(raw: DataFrame) -> Column:
@@ -55,15 +58,3 @@ def bad_columns(raw: DataFrame) -> Column:
     return F.array_compact(
         F.array(*[F.when(unreadable(raw_field(raw, s.header), s.dtype), F.lit(s.header)) for s in NUMERIC_COLUMNS])
     )
-
-
-def split_readable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): raw rows whose numeric fields all read, and the others with ``bad_columns``.
-
-    Both sides are filters over the same projection, so a caller that writes them from a cached or
-    written input scans it once per side without any join.
-    """
-    flagged = raw.withColumn("bad_columns", bad_columns(raw))
-    good = flagged.where(F.size("bad_columns") == 0).drop("bad_columns")
-    bad = flagged.where(F.size("bad_columns") > 0)
-    return good, bad

@@ -27,14 +27,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.aggregate import set_id, summarize, summarize_sets
-from ordertide.operators.conform import conform, split_readable
+from ordertide.operators.conform import bad_columns, conform, conformed_columns, raw_field
 from ordertide.operators.guards import has_rows, require_non_empty
 from ordertide.operators.upsert import upsert
 from ordertide.schema import (
     COUNTRY_ITEM_KEYS,
+    RAW_SOURCE_COLUMN,
     REGION_KEYS,
     ROLLUP_MEASURES,
     SALES_DDL,
+    SALES_NAMES,
     declared_widths,
     rollup_schema,
     table_ddl,
@@ -141,15 +143,28 @@ def load_sales_quarantined(
 ) -> RunReport:
     """Like ``load_sales``, but lines with unreadable numeric fields go to a quarantine table.
 
-    The quarantine table receives the bad lines with their failing columns; the good lines are
-    then loaded exactly as ``load_sales`` loads a batch. Both sides filter the same flagged scan.
+    The raw zone is parsed once into a flagged Parquet table: each line conformed, with its raw
+    uuid and the names of its unreadable numeric fields. The quarantine table receives the flagged
+    lines; the others are loaded exactly as ``load_sales`` loads a batch.
     """
     version = version or new_version("load")
     raw = require_non_empty(read_raw_zone(spark, raw_path), f"raw zone {raw_path}")
-    good, bad = split_readable(raw)
+    flagged_table = f"{tables.quarantine}_flagged"
+    flagged = raw.select(
+        F.col(RAW_SOURCE_COLUMN), raw_field(raw, "uuid").alias("raw_uuid"), bad_columns(raw).alias("bad_columns"),
+        *conformed_columns(raw),
+    )
+    wh.create(flagged_table, table_ddl(flagged.schema))
+    wh.replace(flagged_table, flagged, version)
+    lines = wh.table(flagged_table)
     wh.create(tables.quarantine, "source_file STRING, uuid STRING, bad_columns ARRAY<STRING>")
-    wh.replace(tables.quarantine, bad.select("source_file", F.col("uuid"), "bad_columns"), version)
-    return load_batch(spark, wh, conform(good), snapshot_path, version, tables)
+    wh.replace(
+        tables.quarantine,
+        lines.where(F.size("bad_columns") > 0).select(RAW_SOURCE_COLUMN, F.col("raw_uuid").alias("uuid"), "bad_columns"),
+        version,
+    )
+    good = lines.where(F.size("bad_columns") == 0).select(*SALES_NAMES)
+    return load_batch(spark, wh, good, snapshot_path, version, tables)
 
 
 def refresh_rollup(
