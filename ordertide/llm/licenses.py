@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ordertide.llm.storage import checkpointed
+
 #: Words of the notices by which well-known licenses are applied to a work.
 NOTICES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
@@ -79,7 +81,11 @@ def quoted_notices(docs: DataFrame, percent: int) -> DataFrame:
     known = F.array(*map(F.lit, vocabulary))
     lines = docs.select("id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
     lines = lines.withColumn("words", F.array_intersect(words_of(F.lower("words")), known))
-    having = dict(lines.select(F.explode("words").alias("word")).groupBy("word").count().collect())
+    fewest = min(-(-percent * len(notice.words) // 100) for notice in notices)
+    counted = Observation()
+    lines = lines.observe(counted, *[F.count_if(F.array_contains("words", word)).alias(word) for word in vocabulary])
+    lines = checkpointed(lines.where(F.size("words") >= fewest))
+    having = counted.get
     ranked = sorted(vocabulary, key=lambda word: (having.get(word, 0), word))
     rank = {word: place for place, word in enumerate(ranked)}
     rows = []
@@ -88,9 +94,8 @@ def quoted_notices(docs: DataFrame, percent: int) -> DataFrame:
         needed = -(-percent * len(ranks) // 100)
         rows += [(r, place, notice.notice, notice.label, needed, ranks) for place, r in enumerate(ranks[: len(ranks) - needed + 1])]
     prefixes = spark.createDataFrame(rows, "rank int, place int, notice int, label string, needed int, ranks array<int>")
-    fewest = min(row[4] for row in rows)
     rank_of = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    lines = lines.where(F.size("words") >= fewest).withColumn("words", F.array_sort(F.transform("words", lambda x: rank_of[x])))
+    lines = lines.withColumn("words", F.array_sort(F.transform("words", lambda x: rank_of[x])))
     tokens = lines.select("id", "text_key", "line", "words", F.posexplode("words").alias("at", "rank"))
     rest = F.least(F.size("ranks") - F.col("place"), F.size("words") - F.col("at"))
     candidates = tokens.join(F.broadcast(prefixes), "rank").where((F.size("words") >= F.col("needed")) & (rest >= F.col("needed")))
