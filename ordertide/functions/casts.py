@@ -25,6 +25,11 @@ STRICT_INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 # A plain decimal number with an optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
+ZERO_TEXT = r"^\s*[+-]?[0.]+(?:[eE][+-]?\d+)?\s*$"
+# Exponents of seven digits and more, far beyond any column's precision.
+TINY_TEXT = r"[eE]-0*[1-9]\d{6,}\s*$"
+HUGE_TEXT = r"[eE]\+?0*[1-9]\d{6,}\s*$"
+
 
 def empty_as_null(c: Column) -> Column:
     """Empty text becomes NULL; every other value, white space included, is unchanged."""
@@ -43,8 +48,11 @@ def lenient_decimal(c: Column, dtype: T.DecimalType) -> Column:
     """Lenient text-to-decimal cast; ``try_cast`` rounds half away from zero and checks precision.
 
     The pattern admits only ASCII numbers; ``try_cast`` itself ignores the surrounding white space.
+    It fails on extreme exponents, and reads a zero with a large one as NULL, so these are settled first.
     """
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(dtype))
+    zero = c.rlike(ZERO_TEXT) | c.rlike(TINY_TEXT)
+    value = F.when(zero, F.lit("0").cast(dtype)).when(~c.rlike(HUGE_TEXT), c.try_cast(dtype))
+    return F.when(c.rlike(DECIMAL_TEXT), value)
 
 
 def lenient_cast(c: Column, dtype: T.DataType) -> Column:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
+MONTH_DAY_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
 
 
 def _days_in_month(year: Column, month: Column) -> Column:

@@ -38,12 +38,15 @@ def measure_rows(pairs: Sequence[tuple[str, Column]], source: DataFrame) -> Data
 
 
 def duplicate_uuids(facts: DataFrame) -> DataFrame:
-    """Non-NULL uuids with two or more rows, their row count and number of distinct versions."""
+    """Non-NULL uuids with two or more rows, their row count and number of distinct versions.
+
+    Rows are first counted by uuid alone, so only those of repeated uuids move whole.
+    """
+    repeated = facts.where(F.col("uuid").isNotNull()).groupBy("uuid").count().where("count >= 2").select("uuid")
     return (
-        facts.where(F.col("uuid").isNotNull())
+        facts.join(repeated, "uuid", "left_semi")
         .groupBy("uuid")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole_row(facts)).alias("versions"))
-        .where(F.col("rows") >= 2)
         .select("uuid", "rows", "versions", (F.col("versions") == 1).alias("identical"))
     )
 
@@ -57,7 +60,8 @@ def null_keys(facts: DataFrame, raw: DataFrame, region_rollup: DataFrame, countr
         )
 
     raw_uuid = conform(raw).select("uuid")
-    parts = [nulls(facts, "sales_facts", k, F.col(k).isNull()) for k in ("uuid", "region", "country", "item_type")]
+    counted = measure_rows([(k, F.count_if(F.col(k).isNull())) for k in ("uuid", "region", "country", "item_type")], facts)
+    parts = [counted.select(F.lit("sales_facts").alias("table_name"), F.col("measure").alias("key_name"), F.col("n").alias("null_rows"))]
     parts.append(nulls(raw_uuid, "raw_sales", "uuid", F.col("uuid").isNull()))
     parts.append(nulls(region_rollup, "region_rollup", "region", F.col("region").isNull()))
     parts.append(
@@ -119,29 +123,31 @@ def column_profile(raw: DataFrame) -> DataFrame:
     cells = F.array(
         *[
             F.struct(
-                F.lit(i).alias("position"), F.lit(c.header).alias("column_name"),
+                F.lit(c.header).alias("column_name"),
                 raw_field(raw, c.header).alias("text"), unreadable(raw_field(raw, c.header), c.dtype).alias("bad"),
             )
-            for i, c in enumerate(SALES_COLUMNS)
+            for c in SALES_COLUMNS
         ]
     )
     per_text = (
         raw.select(F.explode(cells).alias("cell"))
         .select("cell.*")
-        .groupBy("position", "column_name", "text")
+        .groupBy("column_name", "text")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("bad")).alias("bad_rows"))
     )
     present = F.col("text").isNotNull() & (F.col("text") != "")
-    return (
-        per_text.groupBy("position", "column_name")
+    columns = raw.sparkSession.createDataFrame([(c.header,) for c in SALES_COLUMNS], "column_name string")
+    profile = (
+        per_text.groupBy("column_name")
         .agg(
             F.sum(F.when(~present, F.col("rows")).otherwise(F.lit(0))).cast("bigint").alias("missing"),
             F.sum("bad_rows").cast("bigint").alias("unreadable"),
             F.count_if(present).cast("bigint").alias("distinct_texts"),
             F.max(F.when(present, F.length("text"))).cast("int").alias("max_length"),
         )
-        .select("column_name", "missing", "unreadable", "distinct_texts", "max_length")
     )
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("missing", "unreadable", "distinct_texts")]
+    return columns.join(profile, "column_name", "left").select("column_name", *counts, "max_length")
 
 
 def text_variants(facts: DataFrame, raw: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ from ordertide.schema import (
     rollup_schema,
     table_ddl,
 )
-from ordertide.sources.parquet import overwrite_parquet
+from ordertide.sources.parquet import overwrite_parquet, swap_in, write_beside
 from ordertide.sources.raw_zone import read_raw_zone
 from ordertide.sources.warehouse import Warehouse, new_version
 
@@ -102,15 +102,20 @@ def load_batch(
     version: str,
     tables: SalesTables = SalesTables(),
 ) -> RunReport:
-    """Stage a conformed batch, write the snapshot from the stage, upsert the facts by uuid."""
+    """Write new contents of stage, snapshot and facts, and only then put all three in place."""
     create_sales_tables(wh, tables)
-    seen = stage_batch(wh, tables.stage_sales, batch, version)
+    seen = Observation(f"records-{version}")
+    stage = wh.write_version(tables.stage_sales, batch.observe(seen, F.count(F.lit(1)).alias("records")), version)
+    staged = wh.read_version(tables.stage_sales, stage)
+    snapshot = write_beside(staged, snapshot_path) if snapshot_path is not None else None
+    facts = wh.write_version(tables.target_sales, upsert(wh.table(tables.target_sales), staged, ["uuid"]), version)
     report = RunReport(records_read=seen.get["records"])
+    wh.show(tables.stage_sales, stage)
     report.written[tables.stage_sales] = version
-    if snapshot_path is not None:
-        overwrite_parquet(wh.table(tables.stage_sales), snapshot_path)
+    if snapshot is not None:
+        swap_in(spark, snapshot, snapshot_path)
         report.written["snapshot"] = snapshot_path
-    upsert_stored(wh, tables.target_sales, tables.stage_sales, ["uuid"], version)
+    wh.show(tables.target_sales, facts)
     report.written[tables.target_sales] = version
     return report
 

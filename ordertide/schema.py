@@ -2,7 +2,7 @@
 
 Every table is a flat, all-nullable struct. Text columns are Spark strings in flight and carry a
 declared character width in table DDL; the widths are checked explicitly on every write (see
-``ordertide.functions.widths``) so that the result does not depend on the write route.
+``ordertide.functions.checks``) so that the result does not depend on the write route.
 """
 
 from __future__ import annotations

@@ -43,12 +43,29 @@ def with_source_file(df: DataFrame, root_uri: str) -> DataFrame:
     return df.select(key.alias(RAW_SOURCE_COLUMN), *[F.col("`" + c + "`") for c in df.columns])
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """Files with contents under ``path`` that Spark's readers skip, as a part of their path begins with ``_`` or ``.``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files, start = [], fs.listFiles(root, True), len(qualified_root(spark, path)) + 1
+    while files.hasNext():
+        file = files.next()
+        name = file.getPath().toString()[start:]
+        if file.getLen() and any(part[0] in "_." for part in name.split("/") if part):
+            found.append(name)
+    return found
+
+
 def read_raw_zone(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every data line of every file under ``path`` (whatever its name), all fields text.
 
     Without ``schema`` the first file's header names the columns and other files bind by
-    position. With ``schema`` each file's header is checked against it instead.
+    position. With ``schema`` each file's header is checked against it instead. Spark cannot read
+    files with hidden names; rather than lose their lines, the read fails and names them.
     """
+    if hidden := hidden_files(spark, path):
+        raise ValueError(f"{len(hidden)} raw files have names that begin with '_' or '.', such as {hidden[:5]}; rename them")
     reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

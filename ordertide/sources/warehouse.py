@@ -88,11 +88,24 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame, version: str) -> str:
         """Make ``df`` the whole contents of ``table``: write a new version, then repoint."""
+        path = self.write_version(table, df, version)
+        self.show(table, path)
+        return path
+
+    def write_version(self, table: str, df: DataFrame, version: str) -> str:
+        """Write ``df`` as contents for ``table`` without showing them yet; returns their location."""
         path = self.version_path(table, version)
         self.conform_to_table(table, df).write.mode("overwrite").parquet(path)
+        return path
+
+    def read_version(self, table: str, path: str) -> DataFrame:
+        """Contents written for ``table`` at ``path``, shown or not."""
+        return self.spark.read.schema(self.schema(table)).parquet(path)
+
+    def show(self, table: str, path: str) -> None:
+        """Repoint ``table`` to contents that are already written."""
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
-        return path
 
     def append(self, table: str, df: DataFrame) -> None:
         """Insert ``df`` into ``table`` in place; a failed insert commits no file."""

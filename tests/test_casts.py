@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.functions.casts import lenient_cast, strict_cast
+from ordertide.functions.casts import lenient_cast, lenient_decimal, strict_cast
 from ordertide.functions.dates import date_text_year
 from ordertide.operators.conform import conform, project_rename
 
@@ -91,9 +91,21 @@ def test_missing_column_is_an_analysis_error(spark):
         ("1/5/2020", 2020), ("01/05/2020", 2020), ("12/31/2016", 2016), ("2/29/2020", 2020), ("2/29/2021", None),
         ("2/29/1900", None), ("2/29/2000", 2000), ("13/1/2020", None), ("25/12/2020", None), ("4/31/2020", None),
         ("2020-02-29", 2020), ("2020-13-01", None), ("2020-1-05", None), (" 1/5/2020", None), ("1/5/20", None),
-        ("not a date", None), ("", None), (None, None),
+        ("1/2/2020\n", None), ("2020-02-29\n", None), ("not a date", None), ("", None), (None, None),
     ],
 )
 def test_date_text_year(spark, text, year):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(date_text_year(F.col("t"))).first()[0] == year
+
+
+@pytest.mark.parametrize(
+    "text,value",
+    [
+        ("1e-2147483647", "0.00"), ("0e999999999", "0.00"), ("-0.0E+99999999999", "0.00"), ("9e2147483648", None), ("1e0000000001", "10.00"),
+        ("5e-99999999999999", "0.00"), ("1e9999", None), ("123e-2", "1.23"),
+    ],
+)
+def test_extreme_exponents_never_fail(spark, text, value):
+    found = spark.createDataFrame([(text,)], "t string").select(lenient_decimal(F.col("t"), T.DecimalType(10, 2))).first()[0]
+    assert found == (None if value is None else Decimal(value))

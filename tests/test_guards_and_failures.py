@@ -84,3 +84,41 @@ def test_rollup_sum_beyond_declared_precision_fails(spark):
     )
     with pytest.raises(Exception, match="exceeds decimal\\(18,2\\)"):
         sales_by_region(facts).collect()
+
+
+def _load_order(spark, wh, zone: str, workdir: str, line: str | None) -> None:
+    jobs.load_sales(spark, _zone(f"{workdir}/{zone}", HEADER + line), wh, f"{workdir}/snap")
+
+
+@pytest.mark.parametrize("failing", ["stage_sales", "snapshot", "target_sales"])
+def test_a_failure_in_any_write_leaves_all_tables(spark, workdir, monkeypatch, failing):
+    wh = _warehouse(spark, workdir)
+    line = "{},A,Tea,Online,H,1/1/2024,B,1/2/2024,1,1.00,1.00,1.00,1.00,0.00\n"
+    _load_order(spark, wh, "one", workdir, line.format(1))
+
+    def state() -> list[list[int]]:
+        tables = [wh.table("stage_sales"), wh.table("target_sales"), spark.read.parquet(f"{workdir}/snap")]
+        return [sorted(r.uuid for r in t.select("uuid").collect()) for t in tables]
+
+    write, beside = Warehouse.write_version, jobs.write_beside
+
+    def fail_for(name: str) -> None:
+        if name == failing:
+            raise OSError("storage is gone")
+
+    monkeypatch.setattr(Warehouse, "write_version", lambda self, table, *a: fail_for(table) or write(self, table, *a))
+    monkeypatch.setattr(jobs, "write_beside", lambda *a: fail_for("snapshot") or beside(*a))
+    with pytest.raises(OSError):
+        _load_order(spark, wh, "two", workdir, line.format(2))
+    assert state() == [[1]] * 3
+    monkeypatch.undo()
+    _load_order(spark, wh, "two", workdir, line.format(2))
+    assert state() == [[2], [1, 2], [2]]
+
+
+def test_hidden_raw_files_fail_the_load(spark, workdir):
+    zone = _zone(f"{workdir}/raw", HEADER + "1,A\n")
+    with open(f"{zone}/_late.csv", "w") as fh:
+        fh.write(HEADER + "2,A\n")
+    with pytest.raises(ValueError, match="_late.csv"):
+        jobs.load_sales(spark, zone, _warehouse(spark, workdir), None)
