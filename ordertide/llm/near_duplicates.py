@@ -97,11 +97,15 @@ def sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
-def may_link(one: np.ndarray, size: int, others: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+def fold(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches as rows of a matrix, longer ones folded to the length of the shortest."""
+    shortest = min(map(len, sketches))
+    return np.stack([np.bitwise_xor.reduce(x.reshape(-1, shortest), axis=0) for x in sketches])
+
+
+def may_link(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether sketches allow the similarity. Two sets differ in at least as many elements as bits."""
-    shortest = min(map(len, [one, *others]))
-    folded = np.stack([np.bitwise_xor.reduce(x.reshape(-1, shortest), axis=0) for x in [one, *others]])
-    bits = np.bitwise_count(folded[1:] ^ folded[0]).sum(axis=1, dtype=np.int64)
+    bits = np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)
     return bits * (100 + percent) <= (100 - percent) * (sizes + size)
 
 
@@ -175,11 +179,11 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int, reach: int) -> Ite
         for members in batch.column(0).to_pylist():
             members.sort(key=lambda x: x["place"])
             keys, labels, sizes = (np.array([x[n] for x in members]) for n in ("key", "label", "size"))
-            bits = [np.frombuffer(x["sketch"], np.uint64) for x in members]
+            bits = fold([np.frombuffer(x["sketch"], np.uint64) for x in members])
             for i in range(len(keys) - 1):
                 rest = np.flatnonzero(labels[i + 1 : i + 1 + reach] != labels[i]) + i + 1
                 if len(rest):
-                    near = rest[may_link(bits[i], sizes[i], [bits[j] for j in rest], sizes[rest], percent)]
+                    near = rest[may_link(bits[i], sizes[i], bits[rest], sizes[rest], percent)]
                     found.update((min(keys[i], k), max(keys[i], k)) for k in keys[near])
         columns = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
@@ -237,8 +241,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     other = lists.select("bucket", F.col("number").alias("later"), F.col("members").alias("others"))
     pairs = lists.where("bucket is not null").join(other, "bucket").where("number < later")
     whole = lists.where("bucket is null").select("members").union(pairs.select(F.concat("members", "others")))
-    links = links.union(_links(whole, sets, labels, percent, 2 * LISTED))
-    labels = connected_components(links).withColumnRenamed("node", "key")
+    further = checkpointed(_links(whole, sets, labels, percent, 2 * LISTED))
+    labels = connected_components(labels.toDF("a", "b").union(further)).withColumnRenamed("node", "key")
     grouped = described.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     shown = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
