@@ -22,6 +22,13 @@ def arrival_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def arrival_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their arrival files are announced, day by day."""
+    return notifications.arrival_lag_by_day(
+        read_table(spark, tables_dir, "raw_files"), read_table(spark, tables_dir, "upload_events")
+    )
+
+
 def arrival_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run requests the notifications start, computed in batch over all deliveries."""
     return notifications.arrival_requests(read_table(spark, tables_dir, "upload_events"))
@@ -64,6 +71,20 @@ SELECT COALESCE(f.bucket, n.bucket) AS bucket, COALESCE(f.file_path, n.key) AS k
        epoch_us(n.first_received_at) - epoch_us(f.modified_at) AS lag_us
 FROM raw_files AS f FULL OUTER JOIN n ON f.bucket = n.bucket AND f.file_path = n.key
 """
+ARRIVAL_LAG_BY_DAY_SQL = f"""
+WITH lags AS (
+  SELECT CAST(make_timestamp(epoch_us(f.modified_at)) AS DATE) AS arrival_day, r.lag_us
+  FROM raw_files AS f JOIN ({ARRIVAL_RECONCILE_SQL}) AS r ON r.bucket = f.bucket AND r.key = f.file_path
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY arrival_day ORDER BY lag_us NULLS LAST) AS place,
+         count(lag_us) OVER (PARTITION BY arrival_day) AS n
+  FROM lags
+)
+SELECT arrival_day, count(*) AS files, count(lag_us) AS announced,
+       min(lag_us) FILTER (WHERE 2 * place >= n) AS p50_us, min(lag_us) FILTER (WHERE 10 * place >= 9 * n) AS p90_us
+FROM ranked GROUP BY arrival_day
+"""
 _MICROS = "epoch_us(received_at)"
 ARRIVAL_REQUESTS_SQL = f"""
 SELECT r.bucket AS bucket, r.key AS key,

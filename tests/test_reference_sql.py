@@ -41,6 +41,7 @@ CASES = {
     "rollup_totals_reconcile": (rollups.rollup_totals_reconcile, rollups.ROLLUP_TOTALS_RECONCILE_SQL),
     "dedupe_notifications": (arrivals.dedupe_notifications, arrivals.DEDUPE_NOTIFICATIONS_SQL),
     "arrival_reconcile": (arrivals.arrival_reconcile, arrivals.ARRIVAL_RECONCILE_SQL),
+    "arrival_lag_by_day": (arrivals.arrival_lag_by_day, arrivals.ARRIVAL_LAG_BY_DAY_SQL),
     "arrival_requests": (arrivals.arrival_requests, arrivals.ARRIVAL_REQUESTS_SQL),
     "file_row_counts": (arrivals.file_row_counts, arrivals.FILE_ROW_COUNTS_SQL),
     "cross_file_uuid_conflicts": (arrivals.cross_file_uuid_conflicts, arrivals.CROSS_FILE_UUID_CONFLICTS_SQL),
