@@ -11,8 +11,8 @@ leaves out as many of its emptiest parts before it enumerates subsets. As equal
 of the parts that two similar sets agree on, the fullest m stay in both.
 
 Only connections are wanted, not all pairs. Equal sets are one node. In each bucket of sets with a
-common signature, each is first compared with a few others; a second pass compares the pairs that
-these links have not connected. A bit sketch of each set, whose distance never exceeds that of the sets,
+common signature, each is first compared with a few others, which settles small buckets; a second
+pass compares the pairs in larger ones that these links have not connected. A bit sketch of each set, whose distance never exceeds that of the sets,
 rules out most pairs; the sets themselves decide the rest.
 """
 
@@ -91,8 +91,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """A bit for each of 4 to 8 cells per element, set if an odd number of elements falls there."""
-    cells = 64 << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 16))))
+    """A bit for each of 1 to 2 cells per element, set if an odd number of elements falls there."""
+    cells = 64 << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 64))))
     odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -119,9 +119,9 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         signed, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-        for elements in shingle_sets(batch.column(0), words):
+        for key, elements in {set_key(x): x for x in shingle_sets(batch.column(0), words)}.items():
             signed.append(signatures(elements, percent))
-            keys.append(np.full(len(signed[-1]), set_key(elements)))
+            keys.append(np.full(len(signed[-1]), key))
         columns = [np.concatenate(signed).view(np.int64), np.concatenate(keys)]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["signature", "key"])
 
@@ -240,7 +240,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     labels = connected_components(links)
     other = lists.select("bucket", F.col("number").alias("later"), F.col("members").alias("others"))
     pairs = lists.where("bucket is not null").join(other, "bucket").where("number < later")
-    whole = lists.where("bucket is null").select("members").union(pairs.select(F.concat("members", "others")))
+    unfinished = lists.where(F.col("bucket").isNull() & (F.size("members") > NEIGHBOURS + 1))
+    whole = unfinished.select("members").union(pairs.select(F.concat("members", "others")))
     further = checkpointed(_links(whole, sets, labels, percent, 2 * LISTED))
     labels = connected_components(labels.toDF("a", "b").union(further)).withColumnRenamed("node", "key")
     grouped = described.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
