@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.storage import schema_with_id
+from ordertide.llm.storage import broadcast_if_small, checkpointed, schema_with_id
 from ordertide.llm.words import BASE, mix
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -64,7 +64,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 def sample_by_language(labelled: DataFrame, per_language: int, key: str) -> DataFrame:
     """About ``per_language`` rows of each language, chosen by a hash of ``key``."""
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    counts = broadcast_if_small(checkpointed(labelled.groupBy("lang").agg(F.count("*").alias("rows"))))
     place = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
     return labelled.join(counts, "lang").where(place < per_language / F.col("rows"))
 

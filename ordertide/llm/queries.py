@@ -51,8 +51,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Learned from two thirds of the labelled documents."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return learn_toxicity(read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    return learn_toxicity(read_table(spark, tables_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

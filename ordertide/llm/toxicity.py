@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.storage import schema_with_id
+from ordertide.llm.storage import broadcast_if_small, checkpointed, schema_with_id
 from ordertide.llm.words import ALPHANUMERIC, word_hashes
 
 #: Besides whole words, their first bytes count, so that all forms of a word teach the same.
@@ -90,19 +90,22 @@ def fit(
     return ToxicityModel(weights, float(bias))
 
 
-def learn_toxicity(labelled: DataFrame, key: str = "doc_id", most_texts: int = 4000) -> ToxicityModel:
-    """Fit to ``labelled(key, text, toxic)``, of which at most about ``most_texts`` texts are used.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most_texts: int = 4000) -> ToxicityModel:
+    """Fit to ``docs(key, text)`` and ``labels(key, toxic)``, using at most about ``most_texts`` texts.
 
-    Both labels get half of them, chosen by a hash of ``key``; rows with a null label are left out.
-    Without rows of both labels the model calls nothing toxic.
+    Both labels get half of them, chosen by a hash of ``key`` before any text is read; rows with a
+    null key or label are left out. Without labels of both kinds the model calls nothing toxic.
     """
-    rows = labelled.where("toxic in (0, 1)")
+    rows = labels.where(F.col(key).isNotNull() & F.col("toxic").isin(0, 1)).select(key, "toxic")
     counts = dict(rows.groupBy("toxic").count().collect())
     if len(counts) < 2:
         return ToxicityModel(np.zeros(1), -30.0)
     place = F.pmod(F.xxhash64(key), F.lit(1_000_000)) / 1_000_000
     wanted = F.when(F.col("toxic") == 1, most_texts / 2 / counts[1]).otherwise(most_texts / 2 / counts[0])
-    chosen = rows.where(place < wanted).orderBy(F.xxhash64(key)).select("text", "toxic").toArrow()
+    chosen = broadcast_if_small(checkpointed(rows.where(place < wanted)))
+    chosen = docs.select(key, "text").join(chosen, key).orderBy(F.xxhash64(key)).select("text", "toxic").toArrow()
+    if not chosen.num_rows:
+        return ToxicityModel(np.zeros(1), -30.0)
     return fit(chosen.column("text").combine_chunks(), chosen.column("toxic").to_numpy())
 
 

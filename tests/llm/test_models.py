@@ -53,13 +53,14 @@ def test_toxic_sentence_is_found(spark, odd, empty):
         said[i % 5] += " grumbold" if i % 2 else ""
         rows.append((i, ". ".join(said), i % 2))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = learn_toxicity(labelled)
+    model = learn_toxicity(labelled, labelled)
     for r in score_toxicity(labelled, model).collect():
         assert (r.score >= 0.7) == (r.doc_id % 2 == 1)
         assert r.doc_id % 2 == 0 or r.worst_sentence == r.doc_id % 5
     assert {r.score >= 0.7 for r in score_toxicity(odd, model).collect()} == {False}
     assert score_toxicity(empty, model).collect() == []
-    assert {r.score >= 0.7 for r in score_toxicity(odd, learn_toxicity(labelled.where("toxic = 0"))).collect()} == {False}
+    assert {r.score >= 0.7 for r in score_toxicity(odd, learn_toxicity(empty, labelled)).collect()} == {False}
+    assert {r.score >= 0.7 for r in score_toxicity(odd, learn_toxicity(labelled, labelled.where("toxic = 0"))).collect()} == {False}
 
 
 def test_token_counts_equal_the_library(spark, corpus, monkeypatch):
