@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.storage import schema_with_id
-from ordertide.llm.words import ALPHANUMERIC, BASE, word_hashes
+from ordertide.llm.words import ALPHANUMERIC, BASE, pieces, word_hashes
 
 #: Benchmark items searched for in one go; more items mean further searches over the same rows.
 ITEMS_PER_SEARCH = 20_000
@@ -71,7 +71,7 @@ def build_searches(items: list[tuple[str | None, str | None]], window: int) -> l
 
 def _search(batches: Iterator[pa.RecordBatch], searches: list[PatternSearch]) -> Iterator[pa.RecordBatch]:
     """Adds the hit places and items of one set of searches to those already found."""
-    for batch in batches:
+    for batch in pieces(batches):
         hashes, bounds = word_hashes(batch.column("text"), ALPHANUMERIC)
         places, found = batch.column("places").to_pylist(), batch.column("items").to_pylist()
         for row, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.components import connected_components
 from ordertide.llm.storage import broadcast_if_small, checkpointed, schema_with_id
-from ordertide.llm.words import SPACED, mix, sequence_hashes, word_hashes
+from ordertide.llm.words import SPACED, mix, pieces, sequence_hashes, word_hashes
 
 #: Largest to smallest size in a band.
 BAND = 1.8
@@ -110,14 +110,14 @@ def may_link(one: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray,
 
 
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         sets = [(len(x), set_key(x)) for x in shingle_sets(batch.column(1), words)]
         sizes, keys = (pa.array([x[i] for x in sets], pa.int64()) for i in (0, 1))
         yield pa.RecordBatch.from_arrays([batch.column(0), sizes, keys], ["id", "size", "key"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         signed, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for key, elements in {set_key(x): x for x in shingle_sets(batch.column(0), words)}.items():
             signed.append(signatures(elements, percent))
@@ -162,7 +162,7 @@ def _list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _load_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         sets = list(shingle_sets(batch.column(0), words))
         columns = [
             pa.array([set_key(x) for x in sets], pa.int64()),
@@ -174,7 +174,7 @@ def _load_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
 
 def _compare(batches: Iterator[pa.RecordBatch], percent: int, reach: int) -> Iterator[pa.RecordBatch]:
     """Pairs of differently labelled members, at most ``reach`` places apart, that may link."""
-    for batch in batches:
+    for batch in pieces(batches):
         found: set[tuple[int, int]] = set()
         for members in batch.column(0).to_pylist():
             members.sort(key=lambda x: x["place"])

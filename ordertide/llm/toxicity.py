@@ -18,13 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.storage import broadcast_if_small, checkpointed, schema_with_id
-from ordertide.llm.words import ALPHANUMERIC, word_hashes
+from ordertide.llm.words import ALPHANUMERIC, pieces, word_hashes
 
 #: Besides whole words, their first bytes count, so that all forms of a word teach the same.
 BEGINNINGS = (4, 5, 6)
 SENTENCE_END = r"[.!?\n]+"
-#: Texts handled in one go.
-ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -110,15 +108,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most
 
 
 def _apply(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, ROWS):
-            batch = whole.slice(at, ROWS)
-            words, bounds, rows = sentences(batch.column(1), len(model.weights))
-            scores = sentence_scores(words, bounds, model)
-            worst = [int(scores[a:b].argmax()) for a, b in zip(rows[:-1], rows[1:])]
-            columns = [batch.column(0), pa.array(noisy_or(scores, rows)), pa.array(worst, pa.int32()),
-                       pa.array(scores[rows[:-1] + np.array(worst, np.int64)])]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "score", "worst_sentence", "worst_score"])
+    for batch in pieces(batches):
+        words, bounds, rows = sentences(batch.column(1), len(model.weights))
+        scores = sentence_scores(words, bounds, model)
+        worst = [int(scores[a:b].argmax()) for a, b in zip(rows[:-1], rows[1:])]
+        columns = [batch.column(0), pa.array(noisy_or(scores, rows)), pa.array(worst, pa.int32()),
+                   pa.array(scores[rows[:-1] + np.array(worst, np.int64)])]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "score", "worst_sentence", "worst_score"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
