@@ -22,10 +22,15 @@ from ordertide.llm.toxicity import score_toxicity
 from ordertide.sources.tables import read_table
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """``(row, text)``: all other columns as one, so that operators carry them along and each text once."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below the limit."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return score_toxicity(rows, toxicity_model(spark, tables_dir), id="row").where(F.col("score") < TOXIC).select("row.*")
+    scored = score_toxicity(beside_text(docs), toxicity_model(spark, tables_dir), id="row", keep_text=True)
+    return scored.where(F.col("score") < TOXIC).select("row.*", "text").select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any ten words in a row from a benchmark."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    found = benchmark_overlap(rows, read_table(spark, tables_dir, "benchmark"), id="row")
-    return found.where(F.size("places") == 0).select("row.*")
+    found = benchmark_overlap(beside_text(docs), read_table(spark, tables_dir, "benchmark"), id="row")
+    return found.where(F.size("places") == 0).select("row.*", "text").select(*[f"`{c}`" for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

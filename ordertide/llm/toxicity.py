@@ -107,24 +107,31 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", most
     return fit(chosen.column("text").combine_chunks(), chosen.column("toxic").to_numpy())
 
 
-def _apply(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+def _apply(batches: Iterator[pa.RecordBatch], model: ToxicityModel, keep_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         words, bounds, rows = sentences(batch.column(1), len(model.weights))
         scores = sentence_scores(words, bounds, model)
         worst = [int(scores[a:b].argmax()) for a, b in zip(rows[:-1], rows[1:])]
         columns = [batch.column(0), pa.array(noisy_or(scores, rows)), pa.array(worst, pa.int32()),
                    pa.array(scores[rows[:-1] + np.array(worst, np.int64)])]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "score", "worst_sentence", "worst_score"])
+        names = ["id", "score", "worst_sentence", "worst_score"]
+        if keep_text:
+            columns, names = [*columns, batch.column(1)], [*names, "text"]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text", keep_text: bool = False
+) -> DataFrame:
     """``(id, score, worst_sentence, worst_score)`` for each row, from its whole text alone.
 
     ``score`` is the probability that the text is toxic; the worst sentence, counted from 0, is the one
     to blame. Sentences end at line breaks and at ``.``, ``!`` and ``?``. A null text counts as empty.
+    With ``keep_text`` the text follows as ``text``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    columns = "score double, worst_sentence int, worst_score double" + ", text string" * keep_text
     scored = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        lambda batches: _apply(batches, shared.value), schema_with_id(docs, id, "score double, worst_sentence int, worst_score double")
+        lambda batches: _apply(batches, shared.value, keep_text), schema_with_id(docs, id, columns)
     )
     return scored.withColumnRenamed("id", id)
