@@ -1,6 +1,7 @@
 """Licenses named or quoted in documents, by an exact set-similarity join with license notices.
 
-A line quotes a notice if it holds at least a given share of the notice's distinct words. Words are
+A line quotes a notice if it holds at least a given share of the notice's distinct words, among them
+those that tell the license from its relatives. Words are
 ranked by how many lines of the corpus have them, rarest first. A line with enough of a notice's n
 words has at least one of the rarest ``n - needed + 1``, so only lines with such a word are joined
 with the notice (prefix filter), if they have enough notice words at all (length filter) and enough
@@ -16,19 +17,21 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.storage import checkpointed
 
-#: Words of the notices by which well-known licenses are applied to a work.
+#: Words of the notices by which well-known licenses are applied to a work. Where other licenses use
+#: nearly the same words, a pattern tells this one's name apart; it has to match whole words.
 NOTICES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", 'you may not use this file except in compliance with the License'),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("lgpl", "This library is licensed under the GNU Lesser General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    ("apache", "you may not use this file except in compliance with the License", ""),
+    ("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu general public"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public"),
+    ("lgpl", "This library is licensed under the GNU Lesser General Public License", "(lesser|library) general public"),
+    ("lgpl", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "(lesser|library) general public"),
+    ("mit", "Released under the MIT License", "mit"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "by nc(?! sa | nd )"),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", "by sa"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "attribution(?! non| no | noderiv| share)"),
 )
 #: Names that count wherever their words stand in a row.
 PHRASES = (
@@ -75,12 +78,13 @@ def named_licenses(docs: DataFrame) -> DataFrame:
 def quoted_notices(docs: DataFrame, percent: int) -> DataFrame:
     """``(id, text_key, quoted, containment)`` for each row of ``docs(id, text)`` that quotes a notice."""
     spark = docs.sparkSession
-    notices = spark.createDataFrame([(n, label, text.lower()) for n, (label, text) in enumerate(NOTICES)], "notice int, label string, text string")
-    notices = notices.select("notice", "label", F.array_distinct(words_of(F.col("text"))).alias("words")).collect()
+    notices = spark.createDataFrame([(n, label, text.lower(), name) for n, (label, text, name) in enumerate(NOTICES)], "notice int, label string, text string, name string")
+    notices = notices.select("notice", "label", "name", F.array_distinct(words_of(F.col("text"))).alias("words")).collect()
     vocabulary = sorted({word for notice in notices for word in notice.words})
     known = F.array(*map(F.lit, vocabulary))
     lines = docs.select("id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.withColumn("words", F.array_intersect(words_of(F.lower("words")), known))
+    lines = lines.withColumn("words", words_of(F.lower("words")))
+    lines = lines.withColumn("said", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).withColumn("words", F.array_intersect("words", known))
     fewest = min(-(-percent * len(notice.words) // 100) for notice in notices)
     counted = Observation()
     lines = lines.observe(counted, *[F.count_if(F.array_contains("words", word)).alias(word) for word in vocabulary])
@@ -92,16 +96,16 @@ def quoted_notices(docs: DataFrame, percent: int) -> DataFrame:
     for notice in notices:
         ranks = sorted(rank[word] for word in notice.words)
         needed = -(-percent * len(ranks) // 100)
-        rows += [(r, place, notice.notice, notice.label, needed, ranks) for place, r in enumerate(ranks[: len(ranks) - needed + 1])]
-    prefixes = spark.createDataFrame(rows, "rank int, place int, notice int, label string, needed int, ranks array<int>")
+        rows += [(r, place, notice.notice, notice.label, f" ({notice.name}) " if notice.name else "", needed, ranks) for place, r in enumerate(ranks[: len(ranks) - needed + 1])]
+    prefixes = spark.createDataFrame(rows, "rank int, place int, notice int, label string, name string, needed int, ranks array<int>")
     rank_of = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     lines = lines.withColumn("words", F.array_sort(F.transform("words", lambda x: rank_of[x])))
-    tokens = lines.select("id", "text_key", "line", "words", F.posexplode("words").alias("at", "rank"))
+    tokens = lines.select("id", "text_key", "line", "said", "words", F.posexplode("words").alias("at", "rank"))
     rest = F.least(F.size("ranks") - F.col("place"), F.size("words") - F.col("at"))
     candidates = tokens.join(F.broadcast(prefixes), "rank").where((F.size("words") >= F.col("needed")) & (rest >= F.col("needed")))
     common = F.size(F.array_intersect("words", "ranks"))
     return (
-        candidates.where(common >= F.col("needed")).withColumn("containment", common / F.size("ranks"))
+        candidates.where((common >= F.col("needed")) & F.rlike("said", F.col("name"))).withColumn("containment", common / F.size("ranks"))
         .groupBy("id", "text_key").agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("containment"))
     )
 
@@ -110,9 +114,10 @@ def scan_licenses(docs: DataFrame, percent: int = 80, id: str = "doc_id", text:
     """Licenses of each row: ``id, n_words, places, named, labels, score``.
 
     ``places`` are the words, counted from 0, where a name of ``PHRASES`` begins, and ``named`` their
-    labels; ``labels`` adds those of notices of which a line has ``percent`` of the words. ``score`` is 1
-    for a named license, else the largest share of a notice found, else 0. Words are runs of digits,
-    letters and non-ASCII characters. A null text counts as empty. Other columns are ignored.
+    labels; ``labels`` adds those of notices of which a line has ``percent`` of the words and the
+    license's own name. The name "cc by" stands for its whole family, also where nc or sa follow.
+    ``score`` is 1 for a named license, else the largest share of a notice found, else 0. Words are runs
+    of digits, letters and non-ASCII characters. A null text counts as empty. Other columns are ignored.
     """
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     one, other = named_licenses(texts).alias("n"), quoted_notices(texts, percent).alias("q")

@@ -8,7 +8,7 @@ import re
 import zlib
 
 from ordertide.llm.benchmark_overlap import benchmark_overlap, overlap_digest
-from ordertide.llm.licenses import PHRASES, license_digest, scan_licenses
+from ordertide.llm.licenses import NOTICES, PHRASES, license_digest, quoted_notices, scan_licenses
 from ordertide.llm.secrets import BASE62, bech32_checksum, scan_secrets, secret_digest
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -111,3 +111,25 @@ def test_license_notices(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.labels, r.score > 0.8) for r in license_digest(scan_licenses(docs)).collect()}
     assert found == {0: ("mit", True), 1: ("", False)}
+
+
+def quoted(spark, texts: list[str]) -> list[list[str]]:
+    found = quoted_notices(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), 80)
+    labels = {r.id: sorted(r.quoted) for r in found.collect()}
+    return [labels.get(i, []) for i in range(len(texts))]
+
+
+def test_each_notice_has_its_own_label_only(spark):
+    assert quoted(spark, [text for _, text, _ in NOTICES]) == [[label] for label, _, _ in NOTICES]
+
+
+def test_relatives_of_notices(spark):
+    texts = {
+        "Licensed under CC BY 4.0": [],
+        "Licensed under CC BY-NC-SA 4.0": [],
+        "Released under the BSD License": [],
+        "This work is licensed under the GNU Lesser General Public License, version 3": ["lgpl"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": [],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License": ["cc-by"],
+    }
+    assert quoted(spark, list(texts)) == list(texts.values())
