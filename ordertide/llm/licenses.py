@@ -1,11 +1,12 @@
 """Licenses named or quoted in documents, by an exact set-similarity join with license notices.
 
-A line quotes a notice if it holds at least a given share of the notice's distinct words, among them
-those that tell the license from its relatives. Words are
-ranked by how many lines of the corpus have them, rarest first. A line with enough of a notice's n
-words has at least one of the rarest ``n - needed + 1``, so only lines with such a word are joined
-with the notice (prefix filter), if they have enough notice words at all (length filter) and enough
-from that word on (positional filter). What is left is compared in full.
+A document quotes a notice if a passage of it, at most twice as long as the notice, holds a given share
+of the notice's distinct words, among them those that tell the license from its relatives. Line breaks
+don't matter. Passages are sought in overlapping blocks of words. Words are ranked by how many blocks
+have them, rarest first. A block with enough of a notice's n words has at least one of the rarest
+``n - needed + 1``, so only blocks with such a word are joined with the notice (prefix filter), if they
+have enough notice words at all (length filter) and enough from that word on (positional filter). In
+what is left, each passage is compared in full.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ NOTICES = (
     ("mit", "Released under the MIT License", "mit"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ""),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ""),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "by nc(?! sa | nd )"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", r"by nc(?! (sa|nd)\b)"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0", "by sa"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", "attribution(?! non| no | noderiv| share)"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", r"attribution(?! (non|no\b|noderiv|share))"),
 )
 #: Names that count wherever their words stand in a row.
 PHRASES = (
@@ -80,32 +81,50 @@ def quoted_notices(docs: DataFrame, percent: int) -> DataFrame:
     spark = docs.sparkSession
     notices = spark.createDataFrame([(n, label, text.lower(), name) for n, (label, text, name) in enumerate(NOTICES)], "notice int, label string, text string, name string")
     notices = notices.select("notice", "label", "name", F.array_distinct(words_of(F.col("text"))).alias("words")).collect()
+    needed = {notice.notice: -(-percent * len(notice.words) // 100) for notice in notices}
     vocabulary = sorted({word for notice in notices for word in notice.words})
     known = F.array(*map(F.lit, vocabulary))
-    lines = docs.select("id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.withColumn("words", words_of(F.lower("words")))
-    lines = lines.withColumn("said", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))).withColumn("words", F.array_intersect("words", known))
-    fewest = min(-(-percent * len(notice.words) // 100) for notice in notices)
+    # The prefix filter holds for any order of the words. Before they are counted, long ones pass for rare.
+    clues = sorted({word for x in notices for word in sorted(x.words, key=len, reverse=True)[: len(x.words) - needed[x.notice] + 1]})
+    step = 2 * max(len(notice.words) for notice in notices)
+    lowered = F.translate("text", UPPER, LOWER)
+    # An empty word marks the end of the text.
+    said = F.concat(words_of(lowered), F.array(F.lit("")))
+    likely = docs.where(lowered.rlike(f"(?<![a-z])(?:{'|'.join(clues)})")).select("id", F.xxhash64("text").alias("text_key"), said.alias("said"))
+    starts = F.sequence(F.lit(1), F.size("said"), F.lit(step))
+    blocks = likely.select("id", "text_key", F.explode(F.transform(starts, lambda i: F.slice("said", i, 2 * step + 1))).alias("said"))
+    blocks = blocks.where(F.arrays_overlap("said", F.array(*map(F.lit, clues)))).withColumn("words", F.array_intersect("said", known))
     counted = Observation()
-    lines = lines.observe(counted, *[F.count_if(F.array_contains("words", word)).alias(word) for word in vocabulary])
-    lines = checkpointed(lines.where(F.size("words") >= fewest))
+    blocks = blocks.where(F.size("words") >= min(needed.values()))
+    blocks = checkpointed(blocks.observe(counted, *[F.count_if(F.array_contains("words", word)).alias(word) for word in vocabulary]))
     having = counted.get
     ranked = sorted(vocabulary, key=lambda word: (having.get(word, 0), word))
     rank = {word: place for place, word in enumerate(ranked)}
     rows = []
     for notice in notices:
-        ranks = sorted(rank[word] for word in notice.words)
-        needed = -(-percent * len(ranks) // 100)
-        rows += [(r, place, notice.notice, notice.label, f" ({notice.name}) " if notice.name else "", needed, ranks) for place, r in enumerate(ranks[: len(ranks) - needed + 1])]
-    prefixes = spark.createDataFrame(rows, "rank int, place int, notice int, label string, name string, needed int, ranks array<int>")
+        ranks, least = sorted(rank[word] for word in notice.words), needed[notice.notice]
+        name = f" ({notice.name}) " if notice.name else ""
+        rows += [(r, place, notice.label, name, least, ranks, notice.words) for place, r in enumerate(ranks[: len(ranks) - least + 1])]
+    prefixes = spark.createDataFrame(rows, "rank int, place int, label string, name string, needed int, ranks array<int>, notice array<string>")
     rank_of = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
-    lines = lines.withColumn("words", F.array_sort(F.transform("words", lambda x: rank_of[x])))
-    tokens = lines.select("id", "text_key", "line", "said", "words", F.posexplode("words").alias("at", "rank"))
+    blocks = blocks.withColumn("words", F.array_sort(F.transform("words", lambda x: rank_of[x])))
+    tokens = blocks.select("id", "text_key", "said", "words", F.posexplode("words").alias("at", "rank"))
     rest = F.least(F.size("ranks") - F.col("place"), F.size("words") - F.col("at"))
     candidates = tokens.join(F.broadcast(prefixes), "rank").where((F.size("words") >= F.col("needed")) & (rest >= F.col("needed")))
-    common = F.size(F.array_intersect("words", "ranks"))
+    candidates = candidates.where(F.size(F.array_intersect("words", "ranks")) >= F.col("needed"))
+    length = 2 * F.size("notice")
+
+    def common(start: Column) -> Column:
+        """Notice words in the passage from ``start`` on; null if they are too few or the name is missing."""
+        found = F.size(F.array_intersect(F.slice("said", start, length), "notice"))
+        # One more word, itself no part of a name, shows whether a name at the end goes on.
+        passage = F.concat(F.lit(" "), F.array_join(F.slice("said", start, length + 1), " "))
+        return F.when(found >= F.col("needed"), F.when(F.rlike(passage, F.col("name")), found))
+
+    # Later passages begin in the next block.
+    best = F.array_max(F.transform(F.sequence(F.lit(1), F.least(F.size("said"), F.lit(step))), common))
     return (
-        candidates.where((common >= F.col("needed")) & F.rlike("said", F.col("name"))).withColumn("containment", common / F.size("ranks"))
+        candidates.withColumn("containment", best / F.size("notice")).where("containment is not null")
         .groupBy("id", "text_key").agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("containment"))
     )
 
@@ -114,8 +133,8 @@ def scan_licenses(docs: DataFrame, percent: int = 80, id: str = "doc_id", text:
     """Licenses of each row: ``id, n_words, places, named, labels, score``.
 
     ``places`` are the words, counted from 0, where a name of ``PHRASES`` begins, and ``named`` their
-    labels; ``labels`` adds those of notices of which a line has ``percent`` of the words and the
-    license's own name. The name "cc by" stands for its whole family, also where nc or sa follow.
+    labels; ``labels`` adds those of notices of which a short passage has ``percent`` of the words
+    and the license's own name. The name "cc by" stands for its whole family, also where nc or sa follow.
     ``score`` is 1 for a named license, else the largest share of a notice found, else 0. Words are runs
     of digits, letters and non-ASCII characters. A null text counts as empty. Other columns are ignored.
     """

@@ -133,3 +133,17 @@ def test_relatives_of_notices(spark):
         "This work is licensed under a Creative Commons Attribution 3.0 Unported License": ["cc-by"],
     }
     assert quoted(spark, list(texts)) == list(texts.values())
+
+
+def test_notices_across_lines(spark):
+    bsd = """
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    texts = [("word " * n) + bsd + " word" * 50 for n in range(0, 90, 7)]
+    assert quoted(spark, texts) == [["bsd"]] * len(texts)
+    assert quoted(spark, ["Licensed under CC BY-NC-SA 4.0\n" * 30, "Licensed\nunder CC\nBY-SA 4.0"]) == [[], ["cc-by-sa"]]
+
+
+def test_scattered_words_are_no_notice(spark):
+    assert quoted(spark, [" ".join(word + " and so on" * 3 for word in text.split()) for _, text, _ in NOTICES]) == [[]] * len(NOTICES)
