@@ -1,8 +1,10 @@
 """Training sequences of several permitted lengths, filled from documents by best fit.
 
 Pieces are placed from the longest down, each into the open sequence that it leaves the least room
-in. If none has room, a sequence opens at the length that costs least per token among those that
-hold the piece. In the end each sequence shrinks to the smallest permitted length for its contents.
+in. If none has room, a sequence opens, at no less than a given length. In the end each sequence shrinks
+to the smallest permitted length for its contents. All permitted lengths are tried as the least one to
+open at, and the packing that costs least is kept: long sequences cost more per token, but short ones
+may leave more room empty.
 Documents are dealt by hash into groups of bounded size, which are packed independently; at worst a
 few sequences of a group stay part empty.
 """
@@ -30,9 +32,14 @@ def sequence_cost(length: int) -> float:
 
 
 def pack(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
-    """Sequence of each piece, its place there, and each sequence's final capacity."""
+    """Sequence of each piece, its place there, and each sequence's final capacity, at the least cost."""
     capacities = tuple(sorted(capacities))
-    by_price = sorted(capacities, key=lambda c: sequence_cost(c) / c)
+    tried = (best_fit(lengths, capacities, least) for least in capacities)
+    return min(tried, key=lambda packed: sum(map(sequence_cost, packed[2])))
+
+
+def best_fit(lengths: list[int], capacities: tuple[int, ...], least: int) -> tuple[list[int], list[int], list[int]]:
+    """As ``pack``, with sequences that open at ``least`` tokens or more. ``capacities`` are sorted."""
     rooms: list[tuple[int, int]] = []
     used: list[int] = []
     chosen, places = [0] * len(lengths), [0] * len(lengths)
@@ -41,7 +48,7 @@ def pack(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], li
         if at < len(rooms):
             room, number = rooms.pop(at)
         else:
-            room, number = next(c for c in by_price if c >= lengths[i]), len(used)
+            room, number = next(c for c in capacities if c >= max(least, lengths[i])), len(used)
             used.append(0)
         chosen[i], places[i] = number, used[number]
         used[number] += lengths[i]

@@ -67,6 +67,13 @@ def test_packing_takes_the_tightest_room():
     assert chosen == [1, 0, 0, 1] and places == [0, 0, 7, 6] and final == [10, 10]
 
 
+def test_packing_documents_of_equal_length():
+    for length in (300, 600, 1100):
+        _, _, final = packing.pack([length] * 800, (512, 1024, 2048, 4096, 8192))
+        assert 800 * length > 0.85 * sum(final)
+        assert sum(map(packing.sequence_cost, final)) < 1.35 * 800 * length
+
+
 def test_packing_odd_rows(odd, empty):
     packed = pack_documents(odd, word_count()).collect()
     check_packing(packed, {r.doc_id: r.n for r in odd.select("doc_id", word_count().alias("n")).where("n > 0").collect()}, (512, 1024, 2048, 4096, 8192))
