@@ -2,8 +2,8 @@
 
 Pages are grouped by site, and a line's frequency is the number of the site's pages that have it by
 the number of its pages. What is common on one site only, such as its menus, is found even if it is
-rare in the whole corpus. Pages with the same text count once, so that a page that was crawled
-many times doesn't look like a menu.
+rare in the whole corpus. Pages with the same text count once, and so do a site's near copies, so that
+a page that was crawled many times doesn't look like a menu.
 """
 
 from __future__ import annotations
@@ -19,37 +19,46 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, site: str, text: str, most_share: float, least_pages: int) -> DataFrame:
-    """``(site, lines)``: the hashes of each site's boilerplate lines; sites without any are left out.
+def boilerplate_lines(pages: DataFrame, most_share: float, least_pages: int) -> DataFrame:
+    """``(_site, _lines)``: the hashes of each site's boilerplate lines; sites without any are left out.
 
-    There are at most as many per site as a page has lines, divided by ``most_share``.
+    Rows of ``pages(site, text, page)`` with the same ``page`` count as one. There are at most as many
+    lines per site as a page has, divided by ``most_share``.
     """
-    pages = docs.where(F.col(text).isNotNull()).select(F.col(site).alias("site"), F.col(text).alias("text"))
-    totals = pages.groupBy("site").agg(F.countDistinct(F.xxhash64("text")).alias("pages"))
+    totals = pages.groupBy("site").agg(F.countDistinct("page").alias("pages"))
     filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    lines = pages.select("site", F.xxhash64("text").alias("page"), F.explode(F.array_distinct(F.transform(filled, line_key))).alias("line"))
+    lines = pages.select("site", "page", F.explode(F.array_distinct(F.transform(filled, line_key))).alias("line"))
     counted = lines.groupBy("site", "line").agg(F.countDistinct("page").alias("having")).where(F.col("having") >= least_pages)
     frequent = (
         counted.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
         .where(F.col("having") > most_share * F.col("pages"))
     )
-    return frequent.groupBy("c.site").agg(F.collect_list("line").alias("lines"))
+    found = checkpointed(frequent.groupBy("c.site").agg(F.collect_list("line").alias("_lines")).withColumnRenamed("site", "_site"))
+    return broadcast_if_small(found, 100_000)
+
+
+def without_lines(docs: DataFrame, found: DataFrame, site: str, text: str) -> DataFrame:
+    """``docs`` and ``_kept``, the text without its site's lines in ``found``."""
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", line_key(x))), "\n")
+    joined = docs.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
+    return joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept).otherwise(F.col(text)))
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: str = "source", text: str = "text", most_share: float = 0.05, least_pages: int = 5, most_lost: float = 0.5
+    docs: DataFrame, site: str = "source", text: str = "text", most_share: float = 0.05, least_pages: int = 2, most_lost: float = 0.5
 ) -> DataFrame:
     """``docs`` without lines that more than ``most_share`` of their site's pages have.
 
     All rows and columns stay; only ``text`` changes. Lines are compared without the white space
-    around them. Blank lines stay, and so do lines on fewer than ``least_pages`` pages. A page that
-    would lose more than ``most_lost`` of its characters is no page with a menu but one of many near
-    copies, and is kept whole. A null site is a site of its own; a null text stays null.
+    around them. Blank lines stay, and so do lines on fewer than ``least_pages`` pages. Pages that share
+    more than ``most_lost`` of their characters with that many others are near copies. All those of a site
+    count as one page, so what only they have stays, but they lose the lines that other pages have too. A
+    null site is a site of its own; a null text stays null.
     """
-    found = checkpointed(boilerplate_lines(docs, site, text, most_share, least_pages))
-    found = broadcast_if_small(found.select(F.col("site").alias("_site"), F.col("lines").alias("_lines")), 100_000)
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", line_key(x))), "\n")
-    joined = docs.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
-    joined = joined.withColumn("_kept", F.when(F.col("_lines").isNotNull(), kept))
-    enough = F.length("_kept") >= (1 - most_lost) * F.length(text)
-    return joined.withColumn(text, F.when(enough, F.col("_kept")).otherwise(F.col(text))).select(*[f"`{c}`" for c in docs.columns])
+    pages = docs.where(F.col(text).isNotNull()).select(F.col(site).alias("site"), F.col(text).alias("text"))
+    pages = pages.withColumn("page", F.xxhash64("text"))
+    shared = without_lines(pages, boilerplate_lines(pages, most_share, least_pages), "site", "text")
+    is_copy = F.length("_kept") < (1 - most_lost) * F.length("text")
+    counted = shared.select("site", "text", F.when(is_copy, F.lit(0).cast("long")).otherwise(F.col("page")).alias("page"))
+    found = boilerplate_lines(counted, most_share, least_pages)
+    return without_lines(docs, found, site, text).withColumn(text, F.col("_kept")).select(*[f"`{c}`" for c in docs.columns])

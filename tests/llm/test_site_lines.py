@@ -6,29 +6,33 @@ from ordertide.llm.site_lines import drop_boilerplate
 from ordertide.sources.tables import read_table
 
 
+def without(text: str, lines: set[str]) -> str:
+    return "\n".join(x for x in text.split("\n") if x.strip(" ") not in lines)
+
+
+def common_lines(pages: dict[str, object], most_share: float, least_pages: int) -> set[str]:
+    """Lines of many pages; texts with the same value in ``pages`` are one page."""
+    having = Counter(line for line, _ in {(x.strip(" "), page) for text, page in pages.items() for x in text.split("\n")})
+    return {x for x, n in having.items() if x and n >= least_pages and n > most_share * len(set(pages.values()))}
+
+
 def plain(rows, most_share: float, least_pages: int, most_lost: float) -> dict[int, str | None]:
-    pages = defaultdict(set)
+    sites = defaultdict(dict)
     for r in rows:
         if r.text is not None:
-            pages[r.source].add(r.text)
+            sites[r.source][r.text] = r.text
     common = {}
-    for site, texts in pages.items():
-        having = Counter(line for text in texts for line in {x.strip(" ") for x in text.split("\n")} - {""})
-        common[site] = {x for x, n in having.items() if n >= least_pages and n > most_share * len(texts)}
-    out = {}
-    for r in rows:
-        text = r.text
-        if text is not None:
-            kept = "\n".join(x for x in text.split("\n") if x.strip(" ") not in common[r.source])
-            text = kept if len(kept) >= (1 - most_lost) * len(text) else text
-        out[r.doc_id] = text
-    return out
+    for site, pages in sites.items():
+        shared = common_lines(pages, most_share, least_pages)
+        merged = {x: None if len(without(x, shared)) < (1 - most_lost) * len(x) else x for x in pages}
+        common[site] = common_lines(merged, most_share, least_pages)
+    return {r.doc_id: None if r.text is None else without(r.text, common[r.source]) for r in rows}
 
 
 def test_boilerplate_equals_a_plain_count(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.1", "documents")
     rows = docs.collect()
-    expected = plain(rows, 0.05, 5, 0.5)
+    expected = plain(rows, 0.05, 2, 0.5)
     assert {r.doc_id: r.text for r in drop_boilerplate(docs).collect()} == expected
     assert sum(expected[r.doc_id] != r.text for r in rows) > 100
 
@@ -43,6 +47,17 @@ def test_menus_go_and_copies_stay(spark):
     assert all(found[i] == text for i, text, _ in rows[20:])
 
 
+def test_menus_go_from_short_pages_and_near_copies(spark):
+    menu = "Home | News | Sports | Weather"
+    rows = [(i, f"{menu}\nstory {i} is about something else than all others", "a") for i in range(30)]
+    rows += [(100, f"{menu}\nshort\n{menu}", "a")]
+    rows += [(200 + i, f"{menu}\none long story that many pages of this site have in common\nedit {i}", "a") for i in range(10)]
+    rows += [(300 + i, f"{menu}\nthe only news of page {i} on a small site", "b") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert found == {i: "\n".join(x for x in text.split("\n") if x != menu) for i, text, _ in rows}
+
+
 def test_odd_rows(odd, empty):
     found = drop_boilerplate(odd, least_pages=1)
     assert found.columns == odd.columns and found.count() == odd.count()
