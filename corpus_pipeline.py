@@ -39,9 +39,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, and all without any."""
-    copies = checkpointed(near_duplicates(docs).where("component_id <> doc_id").select("doc_id"))
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates, and all without any.
+
+    Rows are told apart by id and text, as ids may be missing or repeated. Of rows with the same id and
+    text, one stays.
+    """
+    columns = [f"`{c}`" for c in docs.columns]
+    docs = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key")))
+    copies = checkpointed(near_duplicates(docs, id="_row").where("component_id <> _row").select("_row"))
+    kept = docs.join(broadcast_if_small(copies), "_row", "left_anti")
+    # Only texts of repeated rows are moved.
+    repeated = broadcast_if_small(checkpointed(docs.groupBy("_row").count().where("count > 1").select("_row")))
+    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return kept.join(repeated, "_row", "left_anti").select(*columns).union(once.select(*columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

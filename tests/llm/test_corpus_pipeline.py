@@ -26,3 +26,12 @@ def test_stages_take_odd_rows(spark, data_root, odd, empty):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_root}/sf0.001").count() >= 0
         assert stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0
+
+
+def test_copies_with_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (3, two), (7, two), (7, three), (None, "d e f"), (None, "d e f"), (None, "g h i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    expected = [(1, one), (3, two), (7, three), (None, "d e f"), (None, "g h i")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
