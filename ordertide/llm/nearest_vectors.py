@@ -105,7 +105,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
 
     ``vectors(vec_id, vector)`` holds whole numbers whose squared norm fits 63 bits. Ties go to the
     smaller ``vec_id``. Rows whose id or vector is null take no part; missing last components are zeros.
-    Rows with the query's own id are no candidates.
+    Rows with the query's own id are no candidates. A query row that is repeated counts once; an id is
+    taken to stand for one vector.
     """
     vectors = vectors.where("vec_id is not null and vector is not null").select("vec_id", F.col("vector").cast("array<long>").alias("vector"))
     norm_of = F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)
@@ -186,6 +187,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         return asked.join(trees, "block").select("pages", "queries").mapInArrow(visit, "query_id long, vec_id long, score long")
 
     queries = vectors.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", F.lit(float("inf")).alias("limit"))
+    queries = queries.dropDuplicates(["query_id", "vector"])
     nearby = checkpointed(ask(queries, first=True))
     worst = nearby.groupBy("query_id").agg(F.count("*").alias("found"), F.min("score").alias("worst"))
     squared = F.lit(float(norm)) + norm_of.cast("double") - 2 * F.col("worst")

@@ -34,6 +34,12 @@ def test_top_products_of_few_or_no_rows(spark):
     assert top_products(frame.limit(0), F.lit(True)).collect() == []
 
 
+def test_top_products_of_a_repeated_query(spark):
+    rows = [(0, [1, 1]), (0, [1, 1]), *((i, [i, 0]) for i in range(1, 15))]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(rank, 15 - rank) for rank in range(1, 11)]
+
+
 def check_packing(pieces, lengths: dict[int, int], capacities: tuple[int, ...]) -> None:
     """Every token is somewhere once, nothing overlaps, and no shorter sequence would do."""
     sequences, documents = {}, {}
