@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.benchmark_overlap import benchmark_overlap, overlap_digest
+from ordertide.llm.centroids import cluster_vectors, first_by_hash, grid_vectors
 from ordertide.llm.language_id import detect_languages, fit_languages, held_out
 from ordertide.llm.licenses import license_digest, scan_licenses
 from ordertide.llm.near_duplicates import near_duplicates
 from ordertide.llm.nearest_vectors import quantized, top_products
 from ordertide.llm.packing import pack_documents, word_count
+from ordertide.llm.repeated_passages import remove_repeated_passages
 from ordertide.llm.secrets import scan_secrets, secret_digest
 from ordertide.llm.site_lines import drop_boilerplate
+from ordertide.llm.storage import stored
+from ordertide.llm.token_alignment import Vocabularies, align_tokens
 from ordertide.llm.token_counts import count_tokens, default_model, piece_scores
 from ordertide.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from ordertide.sources.tables import read_table
@@ -82,3 +86,20 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subword tokens of every document."""
     return count_tokens(read_table(spark, tables_dir, "documents"), piece_scores(default_model()))
+
+
+def passage_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one has word for word, and a hash of the rest."""
+    kept = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return align_tokens(read_table(spark, tables_dir, "documents"), Vocabularies.read())
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings, after five rounds on a grid of 1/256."""
+    vectors = stored(grid_vectors(read_table(spark, tables_dir, "embeddings"), components=64, scale=256))
+    return cluster_vectors(vectors, first_by_hash(vectors, count=40, seed=2), rounds=5)

@@ -1,6 +1,6 @@
 """Hashes of the words of whole text columns, computed from their UTF-8 bytes with numpy.
 
-A word is a maximal run of bytes outside a set of ASCII separators; letters A-Z count as a-z. Each
+A word is a maximal run of bytes outside a set of ASCII separators; letters A-Z usually count as a-z. Each
 word hashes to 64 bits by a polynomial over its bytes. Text is handled in blocks of 64 KB,
 cut between words, so a text of any length needs little memory beside its word hashes.
 """
@@ -32,10 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache
-def byte_codes(separators: bytes) -> np.ndarray:
+def byte_codes(separators: bytes, any_case: bool = True) -> np.ndarray:
     """A random 64-bit code for each byte of a word, 0 for separators."""
     codes = mix(np.arange(1, 257, dtype=np.uint64))
-    codes[65:91] = codes[97:123]
+    if any_case:
+        codes[65:91] = codes[97:123]
     codes[list(separators)] = 0
     return codes
 
@@ -71,16 +72,18 @@ def _block_end(data: np.ndarray, offsets: np.ndarray, at: int, codes: np.ndarray
     return end + int(gaps[0]) if len(gaps) else row_end
 
 
-def word_hashes(texts: pa.Array, separators: bytes, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, separators: bytes, beginnings: tuple[int, ...] = (), any_case: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, row after row, and where each row's words begin (one more than rows).
 
     A null text has no words. With ``beginnings``, each word has one column more for each of these
-    lengths: the hash of so many of its first bytes.
+    lengths: the hash of so many of its first bytes. Without ``any_case``, A-Z differ from a-z.
     """
     column = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    codes = byte_codes(separators)
+    codes = byte_codes(separators, any_case)
     hashes, starts, at = [], [], int(offsets[0])
     while at < offsets[-1]:
         end = _block_end(data, offsets, at, codes)
