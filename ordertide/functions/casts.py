@@ -4,7 +4,7 @@ All of these are built-in column expressions (regex match plus ``try_cast``), so
 whole-stage codegen and give the same answer whatever the session's ANSI setting is.
 
 Lenient integers: surrounding white space is ignored; an optional sign, digits, and an optional
-'.' followed by digits (one digit at least overall) give the number with the fraction dropped
+".", with digits on at least one side of it, give the number with the fraction dropped
 toward zero. Anything else, or a value outside the target range, is NULL.
 
 Lenient decimals: surrounding white space is ignored; a decimal number, optionally signed and with
@@ -18,8 +18,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Sign, whole digits and an optional fraction; '.5' is allowed, '5.' and '.' are not.
-INTEGER_TEXT = r"^\s*([+-]?)(?:(\d+)(?:\.\d+)?|\.\d+)\s*$"
+# Sign, whole digits and an optional fraction; ".5" and "5." are allowed, "." is not.
+INTEGER_TEXT = r"^\s*([+-]?)(?:(\d+)(?:\.\d*)?|\.\d+)\s*$"
 # What a strict integer cast accepts: sign and digits only.
 STRICT_INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 # A plain decimal number with an optional exponent.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from ordertide.schema import NUMERIC_COLUMNS, SALES_COLUMNS, ColumnSpec
 
-INTEGER_PATTERN = r"\s*[+-]?(\d+(\.\d+)?|\.\d+)\s*"
+INTEGER_PATTERN = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*"
 DECIMAL_PATTERN = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
 
 

@@ -9,11 +9,13 @@ as ``source_file``: the file's path relative to the zone root, as the object key
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.schema import RAW_SOURCE_COLUMN
+from ordertide.schema import RAW_SOURCE_COLUMN, RAW_TEXT_SCHEMA
 
 CSV_OPTIONS = {
     "header": "true",
@@ -43,18 +45,43 @@ def with_source_file(df: DataFrame, root_uri: str) -> DataFrame:
     return df.select(key.alias(RAW_SOURCE_COLUMN), *[F.col("`" + c + "`") for c in df.columns])
 
 
-def hidden_files(spark: SparkSession, path: str) -> list[str]:
-    """Files with contents under ``path`` that Spark's readers skip, as a part of their path begins with ``_`` or ``.``."""
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark and Hadoop would take for a pattern."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def hidden_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Files with contents under ``path`` that Spark's readers skip, as a part of their path begins with ``_`` or ``.``.
+
+    Each level of folders is searched with a pattern, so that only hidden names are looked at one by one.
+    """
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, files, start = [], fs.listFiles(root, True), len(qualified_root(spark, path)) + 1
-    while files.hasNext():
-        file = files.next()
-        name = file.getPath().toString()[start:]
-        if file.getLen() and any(part[0] in "_." for part in name.split("/") if part):
-            found.append(name)
-    return found
+    root = qualified_root(spark, path)
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, level = set(), literal_path(root)
+    while True:
+        for entry in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{level}/[_.]*")) or []:
+            files = fs.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                name = file.getPath().toString()[len(root) + 1 :]
+                if file.getLen() and name.endswith(suffix):
+                    found.add(name)
+        level += "/*"
+        if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(level)):
+            return sorted(found)
+
+
+def refuse_hidden_files(spark: SparkSession, path: str, suffix: str = "") -> None:
+    """Fail and name the files that Spark cannot read, rather than lose their lines."""
+    if hidden := hidden_files(spark, path, suffix):
+        raise ValueError(f"{len(hidden)} raw files have names that begin with '_' or '.', such as {hidden[:5]}; rename them")
+
+
+def read_raw_file(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of one file with the declared columns, all text; its header is checked against them."""
+    reader = spark.read.options(**CSV_OPTIONS).schema(RAW_TEXT_SCHEMA).option("enforceSchema", "false")
+    return reader.csv(literal_path(path))
 
 
 def read_raw_zone(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -64,8 +91,7 @@ def read_raw_zone(spark: SparkSession, path: str, schema: T.StructType | None =
     position. With ``schema`` each file's header is checked against it instead. Spark cannot read
     files with hidden names; rather than lose their lines, the read fails and names them.
     """
-    if hidden := hidden_files(spark, path):
-        raise ValueError(f"{len(hidden)} raw files have names that begin with '_' or '.', such as {hidden[:5]}; rename them")
+    refuse_hidden_files(spark, path)
     reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

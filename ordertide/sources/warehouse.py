@@ -76,6 +76,20 @@ class Warehouse:
         """Whether ``table`` already shows the contents written under ``version``."""
         return self.location(table).endswith(f"/{table}/{version}")
 
+    def record(self, table: str, writer: str, version: str) -> None:
+        """Note in the table's properties that ``writer`` has finished ``version`` there."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ('finished.{writer}' = '{version}')")
+
+    def finished(self, table: str, writer: str, version: str) -> bool:
+        """Whether ``writer``, whose versions begin with its name and sort by age, has finished ``version`` or a later one.
+
+        The contents in place count too, in case the run was lost before it could make its note.
+        """
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").where(F.col("key") == f"finished.{writer}")
+        shown = self.location(table).rsplit("/", 1)[-1]
+        known = [row["value"] for row in properties.collect()] + [shown] * shown.startswith(writer)
+        return any(version <= other for other in known)
+
     def conform_to_table(self, table: str, df: DataFrame) -> DataFrame:
         """``df`` by position in the table's column names and types, with its width checks."""
         schema = self.schema(table)
@@ -129,30 +143,32 @@ class Warehouse:
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return {r[0].split("=", 1)[1] for r in rows}
 
-    def replace_partitions(self, table: str, df: DataFrame, version: str, column: str, values) -> str:
-        """Make ``df`` the whole contents of the listed partitions; other partitions are untouched.
+    def write_partitions(self, table: str, df: DataFrame, version: str, column: str) -> str:
+        """Write ``df`` as partitions for ``table`` without showing them yet; returns their location.
 
-        The rows are written once, partitioned, under a new version directory; each listed
-        partition is then pointed at its new directory (added when it is new). Until then readers
-        see the old partitions, so a failure while writing changes nothing.
+        Rows are first brought together by partition, so each becomes about one file; Spark splits large ones.
         """
         path = self.version_path(table, version)
         schema = self.schema(table)
         aligned = df.select(*[F.col("`" + f.name + "`").cast(f.dataType).alias(f.name) for f in schema.fields])
-        check_widths(aligned, declared_widths_of(schema)).write.mode("overwrite").partitionBy(column).parquet(path)
+        checked = check_widths(aligned, declared_widths_of(schema))
+        checked.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path)
+        return path
+
+    def show_partitions(self, table: str, path: str, column: str, values) -> None:
+        """Point the listed partitions to their contents at ``path``; other partitions are untouched."""
         existing = self.partition_values(table)
         added = []
         for value in values:
-            spec = f"PARTITION (`{column}` = {value}) LOCATION '{path}/{column}={value}'"
+            partition = f"PARTITION (`{column}` = {value})"
+            location = f"'{path}/{column}={value}'"
             if str(value) in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} PARTITION (`{column}` = {value}) "
-                               f"SET LOCATION '{path}/{column}={value}'")
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} {partition} SET LOCATION {location}")
             else:
-                added.append(spec)
+                added.append(f"{partition} LOCATION {location}")
         if added:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS " + " ".join(added))
         self.spark.sql(f"REFRESH TABLE {self.qualified(table)}")
-        return path
 
     def has_version(self, table: str, version: str) -> bool:
         """Whether any directory of ``version`` (or a retry of it) exists under the table's root."""

@@ -27,7 +27,7 @@ CASES = [
     ("0310", 310, Decimal("310.00")),
     ("310.0", 310, Decimal("310.00")),
     ("+7", 7, Decimal("7.00")),
-    ("12.", None, Decimal("12.00")),
+    ("12.", 12, Decimal("12.00")),
     (".", None, None),
     ("1,000", None, None),
     ("$5", None, None),
