@@ -1,4 +1,4 @@
-"""Calendar year of order-date text, which the load keeps as text.
+"""Calendar dates and years of date text, which the load keeps as text.
 
 Accepted forms, with no surrounding white space: month/day/year (``M/D/YYYY`` with one or two
 digits for month and day) and ``YYYY-MM-DD``. The text must name a real Gregorian date; anything
@@ -24,13 +24,24 @@ def _days_in_month(year: Column, month: Column) -> Column:
     )
 
 
-def date_text_year(text: Column) -> Column:
-    """Year of a real date written as ``M/D/YYYY`` or ``YYYY-MM-DD``, else NULL (an int column)."""
+def _date_parts(text: Column) -> tuple[Column, Column, Column, Column]:
+    """Year, month and day of the text, and whether they name a real date."""
     mdy = text.rlike(MONTH_DAY_YEAR)
     iso = text.rlike(ISO_DATE)
     month = F.when(mdy, F.regexp_extract(text, MONTH_DAY_YEAR, 1)).when(iso, F.regexp_extract(text, ISO_DATE, 2))
     day = F.when(mdy, F.regexp_extract(text, MONTH_DAY_YEAR, 2)).when(iso, F.regexp_extract(text, ISO_DATE, 3))
     year = F.when(mdy, F.regexp_extract(text, MONTH_DAY_YEAR, 3)).when(iso, F.regexp_extract(text, ISO_DATE, 1))
     y, m, d = year.cast("int"), month.cast("int"), day.cast("int")
-    real = (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= _days_in_month(y, m))
-    return F.when(real, y)
+    return y, m, d, (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= _days_in_month(y, m))
+
+
+def date_text_year(text: Column) -> Column:
+    """Year of a real date written as ``M/D/YYYY`` or ``YYYY-MM-DD``, else NULL (an int column)."""
+    year, _, _, real = _date_parts(text)
+    return F.when(real, year)
+
+
+def date_text(text: Column) -> Column:
+    """The real date written as ``M/D/YYYY`` or ``YYYY-MM-DD``, else NULL (a date column)."""
+    year, month, day, real = _date_parts(text)
+    return F.when(real, F.make_date(year, month, day))

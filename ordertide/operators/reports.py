@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions.casts import empty_as_null, unreadable
+from ordertide.functions.dates import date_text
 from ordertide.functions.text import canonical_text
 from ordertide.operators.aggregate import MONEY_MEASURES, sales_by_country_item, sales_by_region
 from ordertide.operators.conform import conform, raw_field
@@ -365,3 +366,17 @@ def bag_differences(left: DataFrame, right: DataFrame, key: str, names: Sequence
         .where(F.col("differs") == 1)
         .drop("differs")
     )
+
+
+def shipping_days(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Median and 90th percentile of the days from order to shipment per distinct value of ``keys``.
+
+    Both are day counts that occur; rows without two readable dates only count as orders. An order that is
+    shipped before it is placed has negative days.
+    """
+    days = F.datediff(date_text(F.col("ship_date")), date_text(F.col("order_date")))
+    return facts.select(*keys, days.alias("days")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count("days").alias("dated"),
+        *[F.expr(f"cast(percentile_disc({q}) within group (order by days) as int)").alias(f"p{int(100 * q)}_days") for q in (0.5, 0.9)],
+    )

@@ -22,6 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -277,6 +279,72 @@ def sales_full_run(
     return report
 
 
+def refresh_touched(
+    wh: Warehouse, replaced: DataFrame, version: str | None = None, tables: SalesTables = SalesTables()
+) -> None:
+    """Refresh both stored roll-ups after a load, recomputing only the groups that it touched.
+
+    A group is touched if a staged row or one of the ``replaced`` fact rows belongs to it, NULL being a
+    value like any other. Touched groups get fresh measures over all facts; one that is left without facts
+    keeps its stored row, as in a full refresh.
+    """
+    version = version or new_version("refresh")
+    staged, facts = wh.table(tables.stage_sales), wh.table(tables.target_sales)
+    for stage, target, keys in (
+        (tables.stage_region, tables.target_region, REGION_KEYS),
+        (tables.stage_country_item, tables.target_country_item, COUNTRY_ITEM_KEYS),
+    ):
+        touched = staged.select(*keys).union(replaced.select(*keys)).distinct().toDF(*[f"_{k}" for k in keys])
+        belongs = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        wh.replace(stage, summarize(facts.join(touched, belongs, "left_semi"), keys), version)
+        upsert_stored(wh, target, stage, keys, version)
+
+
+def sales_incremental_run(
+    spark: SparkSession, raw_path: str, wh: Warehouse, snapshot_path: str | None, tables: SalesTables = SalesTables()
+) -> RunReport:
+    """Load, then refresh the groups that the load touched; the cost of the refresh follows the batch.
+
+    If a run fails after its load, ``refresh_both`` brings the roll-ups up to date again.
+    """
+    create_sales_tables(wh, tables)
+    before = wh.read_version(tables.target_sales, wh.location(tables.target_sales))
+    version = new_version("run")
+    report = load_sales(spark, raw_path, wh, snapshot_path, version=version, tables=tables)
+    refresh_touched(wh, before.join(wh.table(tables.stage_sales).select("uuid"), "uuid", "left_semi"), version, tables)
+    return report
+
+
+def repair_warehouse(wh: Warehouse, tables: SalesTables = SalesTables()) -> DataFrame:
+    """Keep one of each set of fully equal fact rows and rebuild both roll-ups from the rest.
+
+    All three tables are written first and put in place only when complete; without facts none is touched.
+    Returns rows and revenue of each table before and after.
+    """
+    version = new_version("repair")
+    targets = (tables.target_sales, tables.target_region, tables.target_country_item)
+    before = {name: wh.location(name) for name in targets}
+    after = dict(before)
+    facts = wh.table(tables.target_sales)
+    if has_rows(facts):
+        after[tables.target_sales] = wh.write_version(tables.target_sales, facts.distinct(), version)
+        repaired = wh.read_version(tables.target_sales, after[tables.target_sales])
+        for name, keys in ((tables.target_region, REGION_KEYS), (tables.target_country_item, COUNTRY_ITEM_KEYS)):
+            after[name] = wh.write_version(name, summarize(repaired, keys), version)
+        for name in targets:
+            wh.show(name, after[name])
+    def sides(name: str) -> DataFrame:
+        old, new = (wh.read_version(name, places[name]).withColumn("old", F.lit(places is before)) for places in (before, after))
+        was = F.col("old")
+        revenue = [F.sum(F.when(side, F.col("total_revenue"))).cast("decimal(38,2)") for side in (was, ~was)]
+        return old.union(new).agg(
+            F.count_if(was).alias("rows_before"), F.count_if(~was).alias("rows_after"),
+            revenue[0].alias("revenue_before"), revenue[1].alias("revenue_after"),
+        ).select(F.lit(name).alias("target"), "*")
+
+    return reduce(DataFrame.unionByName, map(sides, targets))
+
+
 def table_totals(wh: Warehouse, tables: SalesTables = SalesTables()) -> DataFrame:
     """Rows, revenue and units of the fact table and both stored roll-ups, one row per table."""
     facts = wh.table(tables.target_sales).select(

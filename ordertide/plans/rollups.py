@@ -55,6 +55,11 @@ def approx_revenue_quantiles_by_region(spark: SparkSession, tables_dir: str) ->
     return agg.approx_revenue_quantiles(_facts(spark, tables_dir), list(REGION_KEYS))
 
 
+def shipping_days_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long orders take to ship, by region and order priority."""
+    return reports.shipping_days(_facts(spark, tables_dir), ["region", "order_priority"])
+
+
 def delete_by_composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored country-item rows whose country and item type both match no fresh row."""
     fresh = agg.sales_by_country_item(_facts(spark, tables_dir))
@@ -92,16 +97,28 @@ SALES_BY_ITEM_TYPE_SQL = summary("sales_facts", ["item_type"])
 SALES_BY_COUNTRY_SQL = summary("sales_facts", ["country"])
 SALES_BY_CHANNEL_PRIORITY_SQL = summary("sales_facts", ["sales_channel", "order_priority"])
 
-_ORDER_YEAR = r"""CASE
-    WHEN regexp_full_match(order_date, '\d{1,2}/\d{1,2}/\d{4}') THEN year(TRY_CAST(
-        regexp_extract(order_date, '(\d{4})$', 1) || '-' || lpad(regexp_extract(order_date, '^(\d{1,2})/', 1), 2, '0')
-        || '-' || lpad(regexp_extract(order_date, '/(\d{1,2})/', 1), 2, '0') AS DATE))
-    WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2}') THEN year(TRY_CAST(order_date AS DATE))
+
+
+def _date_sql(text: str) -> str:
+    return rf"""CASE
+    WHEN regexp_full_match({text}, '\d{{1,2}}/\d{{1,2}}/\d{{4}}') THEN TRY_CAST(
+        regexp_extract({text}, '(\d{{4}})$', 1) || '-' || lpad(regexp_extract({text}, '^(\d{{1,2}})/', 1), 2, '0')
+        || '-' || lpad(regexp_extract({text}, '/(\d{{1,2}})/', 1), 2, '0') AS DATE)
+    WHEN regexp_full_match({text}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST({text} AS DATE)
   END"""
+
+
 SALES_BY_ORDER_YEAR_SQL = summary(
-    f"(SELECT CAST({_ORDER_YEAR} AS INTEGER) AS order_year, * FROM sales_facts)", ["order_year"]
+    f"(SELECT CAST(year({_date_sql('order_date')}) AS INTEGER) AS order_year, * FROM sales_facts)", ["order_year"]
 )
 
+SHIPPING_DAYS_BY_PRIORITY_SQL = f"""
+SELECT region, order_priority, count(*) AS order_count, count(days) AS dated,
+       CAST(quantile_disc(days, 0.5) AS INTEGER) AS p50_days, CAST(quantile_disc(days, 0.9) AS INTEGER) AS p90_days
+FROM (SELECT region, order_priority, date_diff('day', {_date_sql('order_date')}, {_date_sql('ship_date')}) AS days FROM sales_facts)
+GROUP BY region, order_priority
+"""
+
 _ROLLUP_COLUMNS_REGION = "region, total_revenue, total_cost, total_profit, total_units_sold, order_count"
 _ROLLUP_COLUMNS_COUNTRY_ITEM = "country, item_type, total_revenue, total_cost, total_profit, total_units_sold, order_count"
 

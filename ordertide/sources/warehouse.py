@@ -51,6 +51,9 @@ class Warehouse:
         """Create ``table`` with the declared column types if absent; an existing one is kept."""
         if self.exists(table):
             return False
+        # Spark leaves it to the first write to make the folder, but an empty version must be readable too.
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.version_path(table, "initial"))
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns_ddl}) USING parquet "
             f"LOCATION '{self.root}/{table}/initial'"

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ordertide.plans import jobs
 from ordertide.sources.warehouse import Warehouse
 
@@ -64,3 +67,50 @@ def test_two_batch_run(spark, workdir):
         (None, d("3.00"), d("1.50"), d("1.50"), 3, 1),
         (None, d("3.00"), d("1.50"), d("1.50"), 3, 1),
     ]
+
+
+def _bag(df) -> Counter:
+    return Counter(map(tuple, df.collect()))
+
+
+def test_refreshing_touched_groups_equals_a_full_refresh(spark, workdir):
+    zone = f"{workdir}/raw"
+    os.makedirs(zone)
+    t = jobs.SalesTables()
+    runs = {}
+    for name, run in (("full", jobs.sales_full_run), ("touched", jobs.sales_incremental_run)):
+        wh = runs[name] = Warehouse(spark, f"{name}_{uuid.uuid4().hex[:8]}", f"{workdir}/{name}")
+        with open(f"{zone}/sales.csv", "w") as fh:
+            fh.write(BATCH_A)
+        jobs.sales_full_run(spark, zone, wh, None)
+        # Marks the stored row of a group that the second batch does not touch.
+        marked = wh.table(t.target_region).withColumn("order_count", F.expr("if(region = 'Untouched', 99, order_count)"))
+        wh.replace(t.target_region, marked.unionByName(marked.limit(1).withColumn("region", F.lit("Untouched"))), "marked")
+        with open(f"{zone}/sales.csv", "w") as fh:
+            fh.write(BATCH_B)
+        run(spark, zone, wh, None)
+    # Order 4 moved from the Americas, which lose their last order and keep their old row, to Europe.
+    touched = _bag(runs["touched"].table(t.stage_region).select("region"))
+    assert touched == Counter([("Asia",), ("Europe",)])
+    full, partly = (_bag(wh.table(t.target_region).where("region is not null")) for wh in runs.values())
+    assert full == partly
+    # Without a region in the batch, the NULL group is not added once more.
+    assert runs["touched"].table(t.target_region).where("region is null").count() == 1
+
+
+def test_repair_removes_equal_rows_and_rebuilds_the_rollups(spark, workdir):
+    zone = f"{workdir}/raw"
+    os.makedirs(zone)
+    wh = Warehouse(spark, f"repair_{uuid.uuid4().hex[:8]}", f"{workdir}/wh")
+    t = jobs.SalesTables()
+    jobs.create_sales_tables(wh)
+    assert {(r.rows_before, r.rows_after, r.revenue_after) for r in jobs.repair_warehouse(wh).collect()} == {(0, 0, None)}
+    with open(f"{zone}/sales.csv", "w") as fh:
+        fh.write(BATCH_A + BATCH_B.removeprefix(HEADER))
+    for _ in range(2):
+        jobs.sales_full_run(spark, zone, wh, None)
+    report = {r.target: r for r in jobs.repair_warehouse(wh).collect()}
+    # Orders 1 to 3 and 5, two versions of order 4, order 6 once and the line without a number once.
+    assert (report[t.target_sales].rows_before, report[t.target_sales].rows_after) == (12, 8)
+    assert len({r.revenue_after for r in report.values()}) == 1
+    assert all(r.rows_before == r.rows_after for r in jobs.repair_warehouse(wh).collect())

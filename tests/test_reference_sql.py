@@ -34,6 +34,7 @@ CASES = {
     "sales_by_country": (rollups.sales_by_country, rollups.SALES_BY_COUNTRY_SQL),
     "sales_by_channel_priority": (rollups.sales_by_channel_priority, rollups.SALES_BY_CHANNEL_PRIORITY_SQL),
     "sales_by_order_year": (rollups.sales_by_order_year, rollups.SALES_BY_ORDER_YEAR_SQL),
+    "shipping_days_by_priority": (rollups.shipping_days_by_priority, rollups.SHIPPING_DAYS_BY_PRIORITY_SQL),
     "delete_by_composite_key": (rollups.delete_by_composite_key, rollups.DELETE_BY_COMPOSITE_KEY_SQL),
     "upsert_region": (rollups.upsert_region, rollups.UPSERT_REGION_SQL),
     "upsert_country_item": (rollups.upsert_country_item, rollups.UPSERT_COUNTRY_ITEM_SQL),
