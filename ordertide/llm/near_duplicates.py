@@ -10,10 +10,10 @@ Parts with few elements are alike in unrelated sets. So there are some spare par
 leaves out as many of its emptiest parts before it enumerates subsets. As equal parts rank equally,
 of the parts that two similar sets agree on, the fullest m stay in both.
 
-Only connections are wanted, not all pairs. Equal sets are one node. In each bucket of sets with a
-common signature, each is first compared with a few others, which settles small buckets; a second
-pass compares the pairs in larger ones that these links have not connected. A bit sketch of each set, whose distance never exceeds that of the sets,
-rules out most pairs; the sets themselves decide the rest.
+Only connections are wanted, not all pairs. Equal sets are one node. Of the sets with a common signature, each
+is first compared with the few that come first in some fixed orders; many signatures share these, so few pairs are
+left once repeats are dropped. A second pass compares all those that this has not connected. A bit sketch of
+each set, whose distance never exceeds that of the sets, rules out most pairs; the sets themselves decide the rest.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ BAND = 1.8
 PAIRED = 4
 #: Members of a bucket that one row lists; larger buckets are compared list by list.
 LISTED = 128
-#: How many of the next members of its list each set is first compared with.
-NEIGHBOURS = 8
+#: Sets that each one with the same signature is first compared with.
+PIVOTS = 6
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -91,8 +91,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """A bit for each of 1 to 2 cells per element, set if an odd number of elements falls there."""
-    cells = 64 << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 64))))
+    """A bit for each of 8 to 16 cells per element, set if an odd number of elements falls there."""
+    cells = 64 << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 8))))
     odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -127,12 +127,12 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterat
 
 
 def _list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lists of the keys that share a signature, from rows sorted by signature and key.
+    """Lists of the keys that share a signature, from rows sorted by signature and key, with the first of these keys.
 
     Every list but the last is complete when the next one begins, so only one is held back.
     """
     signature = key = np.zeros(0, np.int64)
-    number = 0
+    number = head = 0
     for batch in chain(batches, [None]):
         if batch is not None:
             signature = np.concatenate([signature, batch.column(0).to_numpy()])
@@ -145,7 +145,10 @@ def _list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         lengths = np.diff(bucket, append=len(key))
         place = np.arange(len(key)) - np.repeat(bucket, lengths)
         place[: lengths[0]] += number * LISTED
+        heads = key[bucket]
+        heads[0] = head if number else heads[0]
         start = np.flatnonzero(place % LISTED == 0)
+        first = heads[np.searchsorted(bucket, start, "right") - 1]
         ends = np.r_[start[1:], len(key)]
         numbers = place[start] // LISTED
         more = np.r_[signature[start[1:]] == signature[start[:-1]], False]
@@ -155,9 +158,9 @@ def _list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             done[-1] = False
         members = [key[a:b] for a, b in zip(start[done], ends[done])]
         split_bucket = pa.array(signature[start[done]], mask=~split[done])
-        columns = [split_bucket, pa.array(numbers[done]), pa.array(members, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["bucket", "number", "members"])
-        number = int(numbers[-1])
+        columns = [split_bucket, pa.array(numbers[done]), pa.array(first[done]), pa.array(members, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["bucket", "number", "first", "members"])
+        number, head = int(numbers[-1]), int(heads[-1])
         signature, key = signature[start[-1] :], key[start[-1] :]
 
 
@@ -172,16 +175,26 @@ def _load_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
         yield pa.RecordBatch.from_arrays(columns, ["key", "elements", "sketch"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of differently labelled members, at most ``reach`` places apart, that may link."""
+def _compare_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches allow a link."""
+    for batch in pieces(batches):
+        sizes = [batch.column(i).to_numpy() for i in (2, 3)]
+        near = []
+        for i, both in enumerate(zip(batch.column(4), batch.column(5))):
+            one, other = fold([np.frombuffer(x.as_py(), np.uint64) for x in both])
+            near.append(may_link(one, sizes[0][i], other[None], sizes[1][i : i + 1], percent)[0])
+        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+
+def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of members with different labels whose sketches allow a link."""
     for batch in pieces(batches):
         found: set[tuple[int, int]] = set()
         for members in batch.column(0).to_pylist():
-            members.sort(key=lambda x: x["place"])
             keys, labels, sizes = (np.array([x[n] for x in members]) for n in ("key", "label", "size"))
             bits = fold([np.frombuffer(x["sketch"], np.uint64) for x in members])
             for i in range(len(keys) - 1):
-                rest = np.flatnonzero(labels[i + 1 : i + 1 + reach] != labels[i]) + i + 1
+                rest = np.flatnonzero(labels[i + 1 :] != labels[i]) + i + 1
                 if len(rest):
                     near = rest[may_link(bits[i], sizes[i], bits[rest], sizes[rest], percent)]
                     found.update((min(keys[i], k), max(keys[i], k)) for k in keys[near])
@@ -189,25 +202,53 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int, reach: int) -> Ite
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
 
-def _links(lists: DataFrame, sets: DataFrame, labels: DataFrame | None, percent: int, reach: int) -> DataFrame:
-    """Pairs of keys within a row of ``lists(members)`` whose sets are similar enough."""
-    rows = lists.distinct().select(F.xxhash64("members").alias("list"), F.posexplode("members").alias("place", "key"))
-    rows = rows.join(sets.select("key", F.size("elements").alias("size"), "sketch"), "key")
-    rows = rows.withColumn("label", F.col("key")) if labels is None else (
-        rows.join(labels.withColumnRenamed("node", "key"), "key", "left")
-        .withColumn("label", F.coalesce("component", "key")).drop("component")
-    )
-    member = F.struct("place", "key", "label", "size", "sketch")
-    near = (
-        rows.groupBy("list").agg(F.collect_list(member).alias("members")).select("members")
-        .mapInArrow(lambda x: _compare(x, percent, reach), "a long, b long").distinct()
-    )
+def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``near(a, b)`` whose sets are similar enough."""
     a, b = (sets.select(F.col("key").alias(x), F.col("elements").alias(f"{x}_set")) for x in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
     return near.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def _first_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between each set and a few that stand for each of its signatures."""
+    ranked = [F.transform("members", lambda k, i=i: F.struct(F.xxhash64(k, F.lit(i)), k.alias("key"))) for i in range(1, PIVOTS)]
+    pivots = F.array("first", *[F.array_min(x)["key"] for x in ranked])
+    pairs = lists.select(F.explode(pivots).alias("a"), "members").select("a", F.explode("members").alias("b")).where("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    a, b = (sets.select(F.col("key").alias(x), F.size("elements").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
+    rows = pairs.join(a, "a").join(b, "b").select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
+    return _links(rows.mapInArrow(lambda x: _compare_pairs(x, percent), "a long, b long"), sets, percent)
+
+
+def _further_links(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Links between sets with a common signature that have different ``labels(node, component)``."""
+    lists = lists.select(F.xxhash64("bucket", "members").alias("list"), "bucket", "number", "members")
+    known = labels.withColumnRenamed("node", "key")
+    labelled = (
+        lists.select("list", F.explode("members").alias("key")).join(known, "key", "left")
+        .select("list", "key", F.coalesce("component", "key").alias("label"))
+    )
+    # A list whose members are all connected can still have links to other lists of its bucket.
+    spread = labelled.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    lists = lists.join(spread, "list")
+    names = ["list", "number", "members", "low", "high"]
+    other = lists.select("bucket", *[F.col(x).alias(f"other_{x}") for x in names])
+    pairs = (
+        lists.where("bucket is not null").join(other, "bucket")
+        .where("number < other_number and (low < high or other_low < other_high or low <> other_low)")
+    )
+    whole = lists.where("low < high").select("members").union(pairs.select(F.concat("members", "other_members"))).distinct()
+    rows = whole.select(F.xxhash64("members").alias("list"), F.explode("members").alias("key"))
+    rows = rows.join(sets.select("key", F.size("elements").alias("size"), "sketch"), "key").join(known, "key", "left")
+    member = F.struct("key", F.coalesce("component", "key").alias("label"), "size", "sketch")
+    near = (
+        rows.groupBy("list").agg(F.collect_list(member).alias("members")).select("members")
+        .mapInArrow(lambda x: _compare_lists(x, percent), "a long, b long").distinct()
+    )
+    return _links(near, sets, percent)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
 
@@ -224,7 +265,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     signed = texts.select("text").mapInArrow(lambda x: _sign(x, words, percent), "signature long, key long")
     lists = checkpointed(
         signed.repartition("signature").sortWithinPartitions("signature", "key")
-        .mapInArrow(_list_buckets, "bucket long, number long, members array<long>")
+        .mapInArrow(_list_buckets, "bucket long, number long, first long, members array<long>")
         .dropDuplicates(["bucket", "members"])
     )
     candidates = lists.select(F.explode("members").alias("key")).distinct()
@@ -236,13 +277,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         .mapInArrow(lambda x: _load_sets(x, words), "key long, elements array<long>, sketch binary")
         .dropDuplicates(["key"])
     )
-    links = checkpointed(_links(lists.select("members"), sets, None, percent, NEIGHBOURS))
-    labels = connected_components(links)
-    other = lists.select("bucket", F.col("number").alias("later"), F.col("members").alias("others"))
-    pairs = lists.where("bucket is not null").join(other, "bucket").where("number < later")
-    unfinished = lists.where(F.col("bucket").isNull() & (F.size("members") > NEIGHBOURS + 1))
-    whole = unfinished.select("members").union(pairs.select(F.concat("members", "others")))
-    further = checkpointed(_links(whole, sets, labels, percent, 2 * LISTED))
+    labels = connected_components(checkpointed(_first_links(lists, sets, percent)))
+    further = checkpointed(_further_links(lists, sets, labels, percent))
     labels = connected_components(labels.toDF("a", "b").union(further)).withColumnRenamed("node", "key")
     grouped = described.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
