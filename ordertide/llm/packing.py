@@ -12,13 +12,18 @@ few sequences of a group stay part empty.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.storage import schema_with_id
+from ordertide.llm.storage import schema_with_id, stored
+from ordertide.llm.token_alignment import byte_level_encoding
+from ordertide.llm.words import pieces
 
 #: Documents packed together.
 GROUP = 8192
@@ -81,14 +86,35 @@ def pack_documents(
     ``place`` in the sequence, which holds ``capacity`` tokens. Only documents longer than the largest
     capacity are cut. Documents without tokens, or with a null length, need no room and have no row.
     """
-    groups = max(1, -(-docs.count() // GROUP))
+    # Numbered and stored first, so that rows with the same id, or none, spread over all groups for good.
     sized = docs.select(F.col(id).alias("id"), length.cast("long").alias("length")).where("length > 0")
-    dealt = sized.withColumn("group", F.pmod(F.xxhash64("id", "length"), F.lit(groups)))
+    sized = stored(sized.withColumn("row", F.monotonically_increasing_id()))
+    groups = max(1, -(-sized.count() // GROUP))
+    dealt = sized.select("id", "length", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
     schema = schema_with_id(docs, id, "start long, length long, sequence_id long, place long, capacity long")
     packed = dealt.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacities), schema)
     return packed.withColumnRenamed("id", id)
 
 
-def word_count(text: str = "text") -> Column:
-    """White-space-separated words, as a stand-in for tokens."""
-    return F.regexp_count(F.col(text), F.lit(r"\S+"))
+@lru_cache(maxsize=1)
+def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
+    return byte_level_encoding(vocabulary)[0]
+
+
+def _count(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
+    encoding = _encoding(vocabulary)
+    for batch in pieces(batches):
+        counts = [len(encoding.encode_to_numpy(text.as_py() or "")) for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["id", "n_tokens"])
+
+
+def token_lengths(docs: DataFrame, vocabulary: bytes, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(id, n_tokens)`` of each row under a byte-level BPE ``vocabulary`` (the contents of its JSON file).
+
+    A null or empty text has no tokens. Other columns play no part.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counted = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
+        lambda batches: _count(batches, shared.value), schema_with_id(docs, id, "n_tokens long")
+    )
+    return counted.withColumnRenamed("id", id)

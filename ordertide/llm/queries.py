@@ -11,7 +11,7 @@ from ordertide.llm.language_id import detect_languages, fit_languages, held_out
 from ordertide.llm.licenses import license_digest, scan_licenses
 from ordertide.llm.near_duplicates import near_duplicates
 from ordertide.llm.nearest_vectors import quantized, top_products
-from ordertide.llm.packing import pack_documents, word_count
+from ordertide.llm.packing import pack_documents, token_lengths
 from ordertide.llm.repeated_passages import remove_repeated_passages
 from ordertide.llm.secrets import scan_secrets, secret_digest
 from ordertide.llm.site_lines import drop_boilerplate
@@ -73,9 +73,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap_digest(benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")))
 
 
+def in_sequences(docs: DataFrame) -> DataFrame:
+    """``docs`` packed into training sequences of five lengths, by their tokens."""
+    return pack_documents(token_lengths(docs, Vocabularies.read().byte_level), F.col("n_tokens"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into training sequences of five lengths."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), word_count())
+    """All documents packed into training sequences."""
+    return in_sequences(read_table(spark, tables_dir, "documents"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

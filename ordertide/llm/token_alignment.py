@@ -61,19 +61,22 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def byte_level_encoding(file: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
+    """The encoding of a byte-level BPE vocabulary, and the bytes of each token. Its special tokens are left out."""
+    vocabulary, alphabet = json.loads(file), byte_alphabet()
+    special = {token["content"] for token in vocabulary["added_tokens"] if token["special"]}
+    ranks = {bytes(alphabet[c] for c in token): id for token, id in vocabulary["model"]["vocab"].items() if token not in special}
+    token_bytes = [b""] * (max(ranks.values()) + 1)
+    for token, id in ranks.items():
+        token_bytes[id] = token
+    return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}), token_bytes
+
+
 class Encoders:
     """Both tokenizers, and the bytes that each of their tokens stands for."""
 
     def __init__(self, files: Vocabularies):
-        byte_level, alphabet = json.loads(files.byte_level), byte_alphabet()
-        special = {token["content"] for token in byte_level["added_tokens"] if token["special"]}
-        ranks = {
-            bytes(alphabet[c] for c in token): id for token, id in byte_level["model"]["vocab"].items() if token not in special
-        }
-        self.first = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.first_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, id in ranks.items():
-            self.first_bytes[id] = token
+        self.first, self.first_bytes = byte_level_encoding(files.byte_level)
         self.second = SentencePieceProcessor(model_proto=files.pieces)
         ids = range(self.second.get_piece_size())
         self.second_bytes = [

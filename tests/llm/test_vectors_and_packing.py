@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordertide.llm import nearest_vectors, packing
 from ordertide.llm.nearest_vectors import quantized, top_products
-from ordertide.llm.packing import pack_documents, word_count
+from ordertide.llm.packing import pack_documents, token_lengths
 
 
 def test_top_products_equal_brute_force(spark, monkeypatch):
@@ -80,7 +83,21 @@ def test_packing_documents_of_equal_length():
         assert sum(map(packing.sequence_cost, final)) < 1.35 * 800 * length
 
 
-def test_packing_odd_rows(odd, empty):
-    packed = pack_documents(odd, word_count()).collect()
-    check_packing(packed, {r.doc_id: r.n for r in odd.select("doc_id", word_count().alias("n")).where("n > 0").collect()}, (512, 1024, 2048, 4096, 8192))
-    assert pack_documents(empty, word_count()).collect() == []
+def test_no_sequence_has_more_tokens_than_it_holds(spark, odd, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    texts = {r.doc_id: r.text for r in odd.collect()} | {100: "\u6771\u4eac" * 3000, 101: "naïve " * 500}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "1 as length", "2 as row", "3 as n_tokens")
+    packed = pack_documents(token_lengths(docs, vocabulary), F.col("n_tokens")).collect()
+    tokenizer = Tokenizer.from_file(path)
+    lengths = {i: len(tokenizer.encode(text, add_special_tokens=False).ids) for i, text in texts.items() if text}
+    check_packing(packed, lengths, (512, 1024, 2048, 4096, 8192))
+    assert pack_documents(token_lengths(empty, vocabulary), F.col("n_tokens")).collect() == []
+
+
+def test_rows_without_ids_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 100)
+    packed = pack_documents(spark.range(1000).selectExpr("cast(null as long) as doc_id", "400L as n"), F.col("n")).collect()
+    assert len(packed) == 1000
+    assert max(Counter(p.sequence_id >> 32 for p in packed).values()) < 200
