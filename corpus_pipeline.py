@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.benchmark_overlap import benchmark_overlap
 from ordertide.llm.near_duplicates import near_duplicates
-from ordertide.llm.packing import pack_documents, word_count
-from ordertide.llm.queries import TOXIC, toxicity_model
+from ordertide.llm.queries import TOXIC, in_sequences, toxicity_model
 from ordertide.llm.site_lines import drop_boilerplate
 from ordertide.llm.storage import broadcast_if_small, checkpointed, shared_folder
 from ordertide.llm.toxicity import score_toxicity
@@ -62,7 +61,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each document goes in the training sequences."""
-    return pack_documents(docs, word_count())
+    return in_sequences(docs)
 
 
 STAGES = [
