@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.components import connected_components
-from ordertide.llm.storage import broadcast_if_small, checkpointed, schema_with_id
+from ordertide.llm.storage import broadcast_if_small, checkpointed, schema_with_id, stored
 from ordertide.llm.words import SPACED, mix, pieces, sequence_hashes, word_hashes
 
 #: Largest to smallest size in a band.
@@ -36,6 +36,8 @@ BAND = 1.8
 PAIRED = 4
 #: Members of a bucket that one row lists; larger buckets are compared list by list.
 LISTED = 128
+#: Numbers of 64 bits that a sketch is folded to for a first look.
+COARSE = 4
 #: Sets that each one with the same signature is first compared with.
 PIVOTS = 6
 
@@ -92,7 +94,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 def sketch(elements: np.ndarray) -> np.ndarray:
     """A bit for each of 8 to 16 cells per element, set if an odd number of elements falls there."""
-    cells = 64 << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 8))))
+    cells = 64 * COARSE << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 8 / COARSE))))
     odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
@@ -167,12 +169,15 @@ def _list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _load_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
         sets = list(shingle_sets(batch.column(0), words))
+        sketches = [sketch(x) for x in sets]
         columns = [
             pa.array([set_key(x) for x in sets], pa.int64()),
+            pa.array([len(x) for x in sets], pa.int32()),
             pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64())),
-            pa.array([sketch(x).tobytes() for x in sets], pa.binary()),
+            pa.array([x.tobytes() for x in sketches], pa.binary()),
+            pa.array([fold([x, np.zeros(COARSE, np.uint64)])[0].view(np.int64) for x in sketches], pa.list_(pa.int64())),
         ]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "elements", "sketch"])
+        yield pa.RecordBatch.from_arrays(columns, ["key", "size", "elements", "sketch", "coarse"])
 
 
 def _compare_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -202,12 +207,20 @@ def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Stored ``pairs(a, b, ...)`` with ``column`` of both sets, as ``a_column`` and ``b_column``.
+
+    Each side is looked up on its own: Spark sends the few pairs to the sets, and only what they hit moves.
+    """
+    a, b = (sets.select(F.col("key").alias(x), F.col(column).alias(f"{x}_{column}")) for x in "ab")
+    return pairs.join(a, "a").join(pairs.select("a", "b").join(b, "b"), ["a", "b"])
+
+
 def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs ``near(a, b)`` whose sets are similar enough."""
-    a, b = (sets.select(F.col("key").alias(x), F.col("elements").alias(f"{x}_set")) for x in "ab")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - common
-    return near.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b")
+    common = F.size(F.array_intersect("a_elements", "b_elements"))
+    union = F.size("a_elements") + F.size("b_elements") - common
+    return _with_both(stored(near), sets, "elements").where(100 * common >= percent * union).select("a", "b")
 
 
 def _first_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,8 +229,11 @@ def _first_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     pivots = F.array("first", *[F.array_min(x)["key"] for x in ranked])
     pairs = lists.select(F.explode(pivots).alias("a"), "members").select("a", F.explode("members").alias("b")).where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    a, b = (sets.select(F.col("key").alias(x), F.size("elements").alias(f"{x}_size"), F.col("sketch").alias(f"{x}_sketch")) for x in "ab")
-    rows = pairs.join(a, "a").join(b, "b").select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
+    a, b = (sets.select(F.col("key").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("size", "coarse")]) for x in "ab")
+    bits = sum((F.bit_count(F.col("a_coarse")[i].bitwiseXOR(F.col("b_coarse")[i])) for i in range(COARSE)), F.lit(0))
+    possible = bits * (100 + percent) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    pairs = stored(pairs.join(a, "a").join(b, "b").where(possible).select("a", "b", "a_size", "b_size"))
+    rows = _with_both(pairs, sets, "sketch").select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
     return _links(rows.mapInArrow(lambda x: _compare_pairs(x, percent), "a long, b long"), sets, percent)
 
 
@@ -240,7 +256,7 @@ def _further_links(lists: DataFrame, sets: DataFrame, labels: DataFrame, percent
     )
     whole = lists.where("low < high").select("members").union(pairs.select(F.concat("members", "other_members"))).distinct()
     rows = whole.select(F.xxhash64("members").alias("list"), F.explode("members").alias("key"))
-    rows = rows.join(sets.select("key", F.size("elements").alias("size"), "sketch"), "key").join(known, "key", "left")
+    rows = rows.join(sets.select("key", "size", "sketch"), "key").join(known, "key", "left")
     member = F.struct("key", F.coalesce("component", "key").alias("label"), "size", "sketch")
     near = (
         rows.groupBy("list").agg(F.collect_list(member).alias("members")).select("members")
@@ -263,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         texts.mapInArrow(lambda x: _describe(x, words), schema_with_id(docs, id, "size long, key long"))
     )
     signed = texts.select("text").mapInArrow(lambda x: _sign(x, words, percent), "signature long, key long")
-    lists = checkpointed(
+    lists = stored(
         signed.repartition("signature").sortWithinPartitions("signature", "key")
         .mapInArrow(_list_buckets, "bucket long, number long, first long, members array<long>")
         .dropDuplicates(["bucket", "members"])
@@ -272,11 +288,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     chosen = checkpointed(
         described.join(candidates, "key", "left_semi").groupBy("key").agg(F.min("id").alias("id")).select("id")
     )
-    sets = checkpointed(
+    sets = stored(
         texts.join(broadcast_if_small(chosen), "id", "left_semi").select("text")
-        .mapInArrow(lambda x: _load_sets(x, words), "key long, elements array<long>, sketch binary")
-        .dropDuplicates(["key"])
+        .mapInArrow(lambda x: _load_sets(x, words), "key long, size int, elements array<long>, sketch binary, coarse array<long>")
     )
+    # Only sets of repeated ids can be there twice; the others needn't move.
+    twice = stored(sets.groupBy("key").count().where("count > 1").select("key"))
+    sets = sets.join(twice, "key", "left_anti").union(sets.join(twice, "key", "left_semi").dropDuplicates(["key"]))
     labels = connected_components(checkpointed(_first_links(lists, sets, percent)))
     further = checkpointed(_further_links(lists, sets, labels, percent))
     labels = connected_components(labels.toDF("a", "b").union(further)).withColumnRenamed("node", "key")
