@@ -96,17 +96,20 @@ def repeated_cells(texts: DataFrame, length: int) -> tuple[np.ndarray, int]:
 
 
 def _select(batches: Iterator[pa.RecordBatch], length: int, sketch: np.ndarray, bits: int) -> Iterator[pa.RecordBatch]:
-    """The windows that the sketch calls repeated, with 128 bits to tell them apart."""
+    """The windows that the sketch calls repeated, with 96 bits to tell them apart."""
     for batch in pieces(batches):
         windows = Windows.of(batch.column(2), length)
         cell = cells(windows.anchor, bits)
         found = np.flatnonzero((sketch[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).all(axis=1))
         start, row = windows.start[found], windows.row[found]
-        hashes = [sequence_hashes(words, length)[start] for words in (windows.words, mix(~windows.words))] if len(found) else [start] * 2
+        hashes, others = (
+            sequence_hashes(words, length)[start] if len(start) else np.zeros(0, np.uint64) for words in (windows.words, mix(~windows.words))
+        )
         columns = [
             *[batch.column(i).take(pa.array(row)) for i in (0, 1)],
             pa.array(windows.place[found].astype(np.int32)),
-            *[pa.array(x.view(np.int64)) for x in hashes],
+            pa.array(hashes.view(np.int64)),
+            pa.array((others >> np.uint64(32)).astype(np.uint32).view(np.int32)),
         ]
         yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "hash", "more_hash"])
 
@@ -140,13 +143,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id: str = "doc_i
     texts = docs.select(F.col(id).alias("id"), row.alias("row"), F.col(text).alias("text"))
     sketch, bits = repeated_cells(texts, length)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
-    columns = "row long, place int, hash long, more_hash long"
+    columns = "row long, place int, hash long, more_hash int"
     windows = stored(texts.mapInArrow(lambda x: _select(x, length, shared.value, bits), schema_with_id(docs, id, columns)))
     window = ["hash", "more_hash"]
-    firsts = windows.groupBy(window).agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or(F.col("id").isNull()).alias("unnamed")
-    ).where("first < last or (unnamed and first is not null)")
-    later = windows.join(firsts, window).where("id > first or id is null")
+    firsts = windows.groupBy(window).agg(F.min("id").alias("first"))
+    later = windows.join(firsts, window).where("id > first or (id is null and first is not null)")
     places = stored(later.groupBy("row").agg(F.collect_set("place").alias("places")))
     schema = schema_with_id(docs, id, "n_words long, n_removed long, kept string")
     found = texts.join(places, "row", "left").select("id", "text", "places").mapInArrow(lambda x: _remove(x, length), schema)
