@@ -40,7 +40,8 @@ def ngrams(text: str, length: int) -> Iterator[np.ndarray]:
     """Hashes of the character n-grams within and around words, in pieces; none without letters."""
     for at in range(0, len(text), PIECE):
         letters = NOT_LETTERS.sub(" ", text[max(0, at - length + 1) : at + PIECE].lower()).strip()
-        if letters:
+        # Signs such as ½ and ² count as word characters, but not as letters.
+        if any(map(str.isalpha, letters)):
             codes = np.frombuffer(f" {letters} ".ljust(length).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
             out = codes[: len(codes) - length + 1].copy()
             for i in range(1, length):
