@@ -232,7 +232,8 @@ def align_tokens(docs: DataFrame, files: Vocabularies, id: str = "doc_id", text:
     judged = counts.join(F.broadcast(best), "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     sums = links.join(F.broadcast(judged), "pair").groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
     n_links = F.size("links").cast("long")
-    return aligned.join(sums, "row", "left").select(
-        F.col("id").alias(id), "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"),
+    counted = aligned.select("row", F.col("id").alias(id), "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "groups_sha256")
+    return counted.join(sums, "row", "left").select(
+        F.col(f"`{id}`"), "n_a", "n_b", "n_groups", "n_links",
         F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256",
     )
