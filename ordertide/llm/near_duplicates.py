@@ -207,13 +207,27 @@ def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Stored ``pairs(a, b, ...)`` with ``column`` of both sets, as ``a_column`` and ``b_column``.
+def _compare_with_pivots(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of a list's pivots and its other members whose short sketches allow a link."""
+    for batch in pieces(batches):
+        found: set[tuple[int, int]] = set()
+        for members in batch.column(0).to_pylist():
+            keys, sizes, bits = (np.array([x[n] for x in members]) for n in ("key", "size", "coarse"))
+            orders = [keys, *[mix(keys.view(np.uint64) + np.uint64(i)) for i in range(1, PIVOTS)]]
+            for pivot in {int(order.argmin()) for order in orders}:
+                near = may_link(bits[pivot], sizes[pivot], bits, sizes, percent) & (keys != keys[pivot])
+                found.update((min(keys[pivot], k), max(keys[pivot], k)) for k in keys[near])
+        columns = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Stored ``pairs(a, b)`` with ``columns`` of both sets, as ``a_column`` and ``b_column``.
 
     Each side is looked up on its own: Spark sends the few pairs to the sets, and only what they hit moves.
     """
-    a, b = (sets.select(F.col("key").alias(x), F.col(column).alias(f"{x}_{column}")) for x in "ab")
-    return pairs.join(a, "a").join(pairs.select("a", "b").join(b, "b"), ["a", "b"])
+    a, b = (sets.select(F.col("key").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in columns]) for x in "ab")
+    return pairs.join(a, "a").join(pairs.join(b, "b"), ["a", "b"])
 
 
 def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -224,16 +238,18 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between each set and a few that stand for each of its signatures."""
-    ranked = [F.transform("members", lambda k, i=i: F.struct(F.xxhash64(k, F.lit(i)), k.alias("key"))) for i in range(1, PIVOTS)]
-    pivots = F.array("first", *[F.array_min(x)["key"] for x in ranked])
-    pairs = lists.select(F.explode(pivots).alias("a"), "members").select("a", F.explode("members").alias("b")).where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    a, b = (sets.select(F.col("key").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("size", "coarse")]) for x in "ab")
-    bits = sum((F.bit_count(F.col("a_coarse")[i].bitwiseXOR(F.col("b_coarse")[i])) for i in range(COARSE)), F.lit(0))
-    possible = bits * (100 + percent) <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
-    pairs = stored(pairs.join(a, "a").join(b, "b").where(possible).select("a", "b", "a_size", "b_size"))
-    rows = _with_both(pairs, sets, "sketch").select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
+    """Links between each set and a few that stand for each of its signatures.
+
+    The first set of a bucket is compared with all lists of the bucket, the others within their list.
+    """
+    members = F.array_distinct(F.concat(F.array("first"), "members"))
+    rows = lists.select(members.alias("members")).select(F.xxhash64("members").alias("list"), F.explode("members").alias("key"))
+    near = (
+        rows.join(sets.select("key", "size", "coarse"), "key")
+        .groupBy("list").agg(F.collect_list(F.struct("key", "size", "coarse")).alias("members")).select("members")
+        .mapInArrow(lambda x: _compare_with_pivots(x, percent), "a long, b long").distinct()
+    )
+    rows = _with_both(stored(near), sets, "size", "sketch").select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
     return _links(rows.mapInArrow(lambda x: _compare_pairs(x, percent), "a long, b long"), sets, percent)
 
 
