@@ -14,9 +14,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -26,6 +26,9 @@ from sentencepiece import SentencePieceProcessor
 from ordertide.llm.storage import schema_with_id, stored
 from ordertide.llm.words import pieces
 
+if TYPE_CHECKING:
+    import pandas as pd
+
 #: How byte-level BPE cuts a text before it merges bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pair of token ids is one number: the first id times this, plus the second.
@@ -108,6 +111,8 @@ def encoders(files: Vocabularies) -> Encoders:
 
 def token_table(ids: list[np.ndarray], lengths: np.ndarray) -> pd.DataFrame:
     """All tokens of a batch in order: their document's place, id, number, and where their bytes start and end."""
+    import pandas as pd  # Only tasks need it, and it takes much of a driver's memory.
+
     token = np.concatenate([np.zeros(0, np.int64), *ids])
     end = lengths[token].cumsum()
     document = np.repeat(np.arange(len(ids)), list(map(len, ids)))
@@ -119,6 +124,8 @@ def overlaps(first: pd.DataFrame, second: pd.DataFrame) -> pd.DataFrame:
 
     Offsets run on through the batch, so both tables are in order of ``start``.
     """
+    import pandas as pd
+
     keys = ["document", "start", "number"]
     covering = pd.merge_asof(first[keys], second[keys], on="start", by="document", suffixes=("_first", "_second"))
     covered = pd.merge_asof(second[keys], first[keys], on="start", by="document", suffixes=("_second", "_first"))
