@@ -93,8 +93,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(elements: np.ndarray) -> np.ndarray:
-    """A bit for each of 8 to 16 cells per element, set if an odd number of elements falls there."""
-    cells = 64 * COARSE << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 8 / COARSE))))
+    """A bit for each of 2 to 4 cells per element, set if an odd number of elements falls there."""
+    cells = 64 * COARSE << max(0, int(np.ceil(np.log2(max(1, len(elements)) / 32 / COARSE))))
     odd = np.bincount((elements & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
 
