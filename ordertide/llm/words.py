@@ -18,10 +18,14 @@ BASE = 0x9E3779B97F4A7C15
 
 
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The batches cut into pieces of at most ``rows`` rows, so that what is computed from one stays small."""
+    """The batches cut into pieces of at most ``rows`` rows, so that what is computed from one stays small.
+
+    After each batch, Arrow's free memory goes back to the system: Python workers live on for later tasks.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
