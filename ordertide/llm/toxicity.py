@@ -42,6 +42,17 @@ def sentences(texts: pa.Array, features: int) -> tuple[np.ndarray, np.ndarray, n
     return ((words + places) % np.uint64(features)).astype(np.int32), bounds, rows
 
 
+def _all_sentences(texts: pa.Array, features: int, at_once: int = 250) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``sentences`` of many texts, a few at a time, as the hashes that these come from take far more room."""
+    words, bounds, rows = [np.zeros((0, len(BEGINNINGS) + 1), np.int32)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+    for begin in range(0, len(texts), at_once):
+        some = sentences(texts[begin : begin + at_once], features)
+        words.append(some[0])
+        bounds.append(some[1][1:] + bounds[-1][-1])
+        rows.append(some[2][1:] + rows[-1][-1])
+    return np.concatenate(words), np.concatenate(bounds), np.concatenate(rows)
+
+
 def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between successive bounds."""
     return np.diff(np.r_[0.0, np.cumsum(values)][bounds])
@@ -65,7 +76,7 @@ def fit(
     texts of both labels about as often, get no weight; ``penalty`` pulls weights to zero. So a few
     words that toxic documents share explain them.
     """
-    words, bounds, rows = sentences(texts, features)
+    words, bounds, rows = _all_sentences(texts, features)
     text_of_sentence = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     holding = np.zeros((2, features))
     for label, begin, end in zip(toxic, bounds[rows[:-1]], bounds[rows[1:]]):
