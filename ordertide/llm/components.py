@@ -12,12 +12,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; a component is its smallest node.
 
     Alternates two steps that hang every node below the smallest one it can see, so that chains
-    shorten by half or more each time. All steps are joins and grouped minimums; the driver sees
-    one checksum a turn. Edges with a null end are ignored.
+    shorten by half or more each time, until no node hangs below two others or below one that hangs itself.
+    All steps are joins and grouped minimums; the driver sees one flag a turn. Edges with a null end are ignored.
     """
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = edges.where("a <> b").select(high, low).distinct()
-    seen = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
@@ -26,9 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = edges.join(least, "a")
         kept = joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = checkpointed(kept.union(least.select("a", "least")).distinct())
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        ends = edges.select("a", F.lit(1).alias("above")).union(edges.select("b", F.lit(0)).distinct())
+        if ends.groupBy("a").agg(F.count("*").alias("n"), F.max("above").alias("above")).where("n > 1 and above = 1").isEmpty():
             break
-        seen = state
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -11,8 +11,8 @@ leaves out as many of its emptiest parts before it enumerates subsets. As equal
 of the parts that two similar sets agree on, the fullest m stay in both.
 
 Only connections are wanted, not all pairs. Equal sets are one node. Of the sets with a common signature, each
-is first compared with the few that come first in some fixed orders; many signatures share these, so few pairs are
-left once repeats are dropped. A second pass compares all those that this has not connected. A bit sketch of
+is first compared along a tree of smallest distances. What links at all mostly links along it, with fewer pairs than
+sets, however large a group is. A second pass compares all those that this has not connected. A bit sketch of
 each set, whose distance never exceeds that of the sets, rules out most pairs; the sets themselves decide the rest.
 """
 
@@ -38,8 +38,6 @@ PAIRED = 4
 LISTED = 128
 #: Numbers of 64 bits that a sketch is folded to for a first look.
 COARSE = 4
-#: Sets that each one with the same signature is first compared with.
-PIVOTS = 6
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -207,16 +205,30 @@ def _compare_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
 
-def _compare_with_pivots(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of a list's pivots and its other members whose short sketches allow a link."""
+def nearest_tree(bits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of the edges of a tree that joins all sets by their smallest distances, in relation to their sizes."""
+    bits = np.bitwise_count(bits[:, None] ^ bits).sum(axis=2, dtype=np.int64)
+    distance = bits / (sizes[:, None] + sizes)
+    near, end, found = distance[0].copy(), np.zeros(len(sizes), np.int64), np.arange(len(sizes)) == 0
+    order = []
+    for _ in range(len(sizes) - 1):
+        order.append(int(np.where(found, np.inf, near).argmin()))
+        found[order[-1]] = True
+        closer = ~found & (distance[order[-1]] < near)
+        near[closer], end[closer] = distance[order[-1]][closer], order[-1]
+    return np.array(order, np.int64), end[order]
+
+
+def _compare_nearest(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The edges of a tree over each list's members whose short sketches allow a link."""
     for batch in pieces(batches):
         found: set[tuple[int, int]] = set()
         for members in batch.column(0).to_pylist():
             keys, sizes, bits = (np.array([x[n] for x in members]) for n in ("key", "size", "coarse"))
-            orders = [keys, *[mix(keys.view(np.uint64) + np.uint64(i)) for i in range(1, PIVOTS)]]
-            for pivot in {int(order.argmin()) for order in orders}:
-                near = may_link(bits[pivot], sizes[pivot], bits, sizes, percent) & (keys != keys[pivot])
-                found.update((min(keys[pivot], k), max(keys[pivot], k)) for k in keys[near])
+            one, other = nearest_tree(bits, sizes) if len(keys) > 1 else (keys[:0], keys[:0])
+            near = may_link(bits[one], sizes[one], bits[other], sizes[other], percent)
+            ends = np.sort([keys[one[near]], keys[other[near]]], axis=0)
+            found.update(zip(*ends.tolist()))
         columns = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
         yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
 
@@ -238,16 +250,16 @@ def _links(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between each set and a few that stand for each of its signatures.
+    """Links between each set and the nearest ones that share a signature.
 
-    The first set of a bucket is compared with all lists of the bucket, the others within their list.
+    The first set of a bucket belongs to all lists of the bucket, the others to one.
     """
     members = F.array_distinct(F.concat(F.array("first"), "members"))
     rows = lists.select(members.alias("members")).select(F.xxhash64("members").alias("list"), F.explode("members").alias("key"))
     near = (
         rows.join(sets.select("key", "size", "coarse"), "key")
         .groupBy("list").agg(F.collect_list(F.struct("key", "size", "coarse")).alias("members")).select("members")
-        .mapInArrow(lambda x: _compare_with_pivots(x, percent), "a long, b long").distinct()
+        .mapInArrow(lambda x: _compare_nearest(x, percent), "a long, b long").distinct()
     )
     rows = _with_both(stored(near), sets, "size", "sketch").select("a", "b", "a_size", "b_size", "a_sketch", "b_sketch")
     return _links(rows.mapInArrow(lambda x: _compare_pairs(x, percent), "a long, b long"), sets, percent)

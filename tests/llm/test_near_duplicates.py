@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from ordertide.llm.near_duplicates import near_duplicates, signatures
+from ordertide.llm.near_duplicates import near_duplicates, nearest_tree, signatures, sketch
 
 
 def shingles(text: str | None, words: int) -> set[tuple[str, ...]]:
@@ -77,3 +77,11 @@ def test_odd_rows(odd, empty):
     assert found[0] == 0 and found[count] == count
     assert found[count + 3] == found[3] == 3
     assert near_duplicates(empty).collect() == []
+
+
+def test_a_tree_of_smallest_distances_joins_a_chain():
+    """Sets that only link with their neighbours are joined by as many pairs as links are needed."""
+    chain = [np.arange(i * 3, i * 3 + 60, dtype=np.uint64) for i in np.random.default_rng(1).permutation(100)]
+    one, other = nearest_tree(np.stack([sketch(x) for x in chain]), np.array([len(x) for x in chain]))
+    starts = np.array([x[0] for x in chain]).astype(int)
+    assert len(one) == 99 and set(np.abs(starts[one] - starts[other])) == {3}
