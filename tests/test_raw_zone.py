@@ -6,7 +6,7 @@ import csv
 import os
 
 from ordertide.schema import RAW_HEADERS
-from ordertide.sources.raw_zone import read_raw_zone
+from ordertide.sources.raw_zone import read_raw_zone, first_header
 
 # Made-up raw lines: commas, doubled quotes, a line break, padding, decomposed accents, empties.
 LINES = {
@@ -37,3 +37,13 @@ def test_reads_every_line_of_every_file_exactly(spark, workdir):
         (key, *[None if v == "" else v for v in line]) for key, lines in LINES.items() for line in lines
     )
     assert got == want
+
+
+def test_header_of_the_first_file_with_contents(spark, workdir):
+    """One file is enough to name the columns; empty ones have no header."""
+    assert first_header(spark, workdir) is None
+    for name, text in (("a.csv", ""), ("b.csv", "uuid,Country\n1,Peru\n")):
+        with open(f"{workdir}/{name}", "w") as fh:
+            fh.write(text)
+    assert first_header(spark, workdir).names == ["uuid", "Country"]
+    assert read_raw_zone(spark, workdir).select("uuid", "Country").collect() == [("1", "Peru")]
