@@ -8,6 +8,8 @@ import re
 
 from ordertide.operators.conform import conform
 from ordertide.plans import facts, rollups
+from ordertide.schema import RAW_HEADERS
+from ordertide.sources.raw_zone import read_raw_files
 
 
 def plan(df) -> str:
@@ -48,3 +50,14 @@ def test_upsert_deletes_with_an_anti_join_on_keys_only(spark, data_root):
 def test_conform_keeps_one_row_per_raw_row(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/sf0.001/raw_sales.parquet")
     assert conform(raw).count() == raw.count()
+
+
+def test_lines_of_arrived_files_stay_put(spark, workdir):
+    """Lines get the place of their file in the scan, without a shuffle."""
+    paths = [f"{workdir}/{name}.csv" for name in "ba"]
+    for number, path in enumerate(paths, 1):
+        with open(path, "w") as fh:
+            fh.write(",".join(RAW_HEADERS) + f"\n{number}" + "," * (len(RAW_HEADERS) - 1) + "\n")
+    lines = read_raw_files(spark, paths, "place")
+    assert "hashpartitioning" not in plan(lines)
+    assert sorted(lines.select("uuid", "place").collect()) == [("1", 1), ("2", 2)]
